@@ -13,10 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_row_number(df: DataFrame, coarse: str, order: list[Column], name: str = "row_num") -> DataFrame:
-    """1-based position of each row in the order (coarse, *order), as a long column."""
+def global_row_number(
+    df: DataFrame, coarse: str, order: list[Column], name: str = "row_num", descending: bool = False
+) -> DataFrame:
+    """1-based position of each row in the order (coarse, *order), as a long column.
+
+    ``descending`` orders the coarse key from high to low (NULLs last).
+    """
     counts = df.groupBy(coarse).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(F.col(coarse).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    key = F.col(coarse).desc_nulls_last() if descending else F.col(coarse).asc_nulls_first()
+    # The running offsets are taken over the per-key counts, one row per coarse key.
+    before = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(coarse, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(coarse).orderBy(*order)
     numbered = df.join(offsets, df[coarse].eqNullSafe(offsets[coarse]), "left").drop(offsets[coarse])
