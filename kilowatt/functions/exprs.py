@@ -50,27 +50,27 @@ def flag(cond: Column) -> Column:
 
 
 # Export time text: three-letter weekday, day, English month, year, time, GMT.
-GMT_TEXT_PATTERN = r"^[A-Za-z]{3}, (\d{2}) (" + "|".join(MONTH_ABBREVIATIONS) + r") (\d{4}) (\d{2}):(\d{2}):(\d{2}) GMT$"
+GMT_TEXT_PATTERN = r"^[A-Za-z]{3}, \d{2} (" + "|".join(MONTH_ABBREVIATIONS) + r") \d{4} \d{2}:\d{2}:\d{2} GMT$"
 
 
 def gmt_timestamp(c) -> Column:
     """Parse 'Www, DD Mon YYYY HH:MM:SS GMT' into a zone-less timestamp.
 
-    The weekday name is not checked. Any other layout, surrounding blanks, or an
-    impossible date or time gives NULL.
+    One regular-expression check fixes the layout, so the parts sit at fixed
+    positions. The weekday name is not checked. Any other layout, surrounding
+    blanks, or an impossible date or time gives NULL.
     """
     c = _col(c)
-    pattern = GMT_TEXT_PATTERN
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, pattern, i).cast("int")
+    def part(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).cast("int")
 
     months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    month = F.array_position(months, F.regexp_extract(c, pattern, 2)).cast("int")
+    month = F.array_position(months, F.substring(c, 9, 3)).cast("int")
     return F.when(
         c.rlike(GMT_TEXT_PATTERN),
         F.try_make_timestamp_ntz(
-            years=part(3), months=month, days=part(1), hours=part(4), mins=part(5), secs=part(6)
+            years=part(13, 4), months=month, days=part(6, 2), hours=part(18, 2), mins=part(21, 2), secs=part(24, 2)
         ),
     )
 
