@@ -115,3 +115,14 @@ def unit_draw(*parts) -> Column:
     """
     text = F.concat_ws("|", *[_col(p).cast("string") for p in parts])
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
+
+
+def epoch_micros(ntz) -> Column:
+    """Microseconds since 1970-01-01 of a whole-second zone-less timestamp read as UTC.
+
+    Independent of the session time zone, so differences never shift across
+    a daylight-saving change.
+    """
+    t = _col(ntz)
+    utc = F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t), F.lit("UTC"))
+    return F.unix_micros(utc)

@@ -150,3 +150,16 @@ def build_panel(metrics: dict[str, DataFrame], calendar: DataFrame, grids: DataF
     """The 39-column district-by-tick panel."""
     cells = align_cells(metrics, tick_index(calendar), grids)
     return rolling_volume(panel_features(cells, s), s).select(*PANEL_COLUMNS)
+
+
+def unpivot_metric(wide: DataFrame, tick_col: str = "tick") -> DataFrame:
+    """A wide matrix (a row per tick, a column per district id) to long cells.
+
+    Every (tick, district column) pair is kept, NULL cells included; the
+    column name is read as the district id.
+    """
+    grid_cols = [c for c in wide.columns if c != tick_col]
+    long = wide.unpivot([F.col(tick_col)], [F.col(f"`{c}`") for c in grid_cols], "grid", "value")
+    return long.select(
+        F.col(tick_col).cast("int").alias("tick"), F.col("grid").cast("long").alias("grid"), F.col("value").cast("double")
+    )

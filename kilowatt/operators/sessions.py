@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilowatt.config import DEFAULTS, Settings
-from kilowatt.functions.exprs import clip, flag, gmt_timestamp, safe_div, time_of_day
+from kilowatt.functions.exprs import clip, epoch_micros, flag, gmt_timestamp, safe_div, time_of_day
 
 # Raw columns carried into the cleaned sessions, in output order.
 KEPT_RAW = (
@@ -58,7 +58,7 @@ def latest_versions(raw: DataFrame) -> DataFrame:
 
 
 def _hours_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("SECOND", start, end).cast("double") / F.lit(3600.0)
+    return (epoch_micros(end) - epoch_micros(start)).cast("double") / F.lit(3600.0 * 1e6)
 
 
 def parse_and_measure(versions: DataFrame) -> DataFrame:

@@ -79,3 +79,73 @@ def session_preprocessing(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole session job; output goes to a fresh folder under the shared folder."""
     out_dir = work_path(spark, "session_preprocessing", fresh=True)
     return run_session_preprocessing(spark, read_charge_sessions(spark, base_dir), out_dir)
+
+
+def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str], sort_within: list[str] | None = None) -> None:
+    """Replace only the partitions present in ``df``."""
+    out = df.repartition(*partition_by)
+    if sort_within:
+        out = out.sortWithinPartitions(*(partition_by + sort_within))
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
+VERSION_BUCKETS = 64
+
+
+def merge_session_delivery(
+    spark: SparkSession, store_dir: str, delivery: DataFrame, s: Settings = DEFAULTS
+) -> DataFrame:
+    """Merge a delivery of raw records into the processed sessions under ``store_dir``.
+
+    ``store_dir`` holds ``versions`` (the latest raw record per sessionID, kept
+    or not, bucketed by a hash of sessionID) and ``processed_sessions``
+    (partitioned by date). Only touched version buckets and touched dates are
+    rewritten. Per sessionID the latest modifiedAt wins across all deliveries;
+    station-hour and station-day counts are recounted over every touched date.
+    Merging the same delivery again changes nothing. Returns the processed table.
+    """
+    versions_path = os.path.join(store_dir, "versions")
+    processed_path = os.path.join(store_dir, "processed_sessions")
+    bucket = F.pmod(F.xxhash64("sessionID"), F.lit(VERSION_BUCKETS)).cast("int")
+    raw_cols = delivery.columns
+    has_store = _exists(spark, versions_path)
+
+    incoming = delivery.select(*raw_cols).withColumn("_bucket", bucket)
+    if has_store:
+        old_versions = spark.read.parquet(versions_path)
+        touched_buckets = incoming.select("_bucket").distinct()
+        pool = old_versions.join(touched_buckets, "_bucket", "left_semi").select(*raw_cols).unionByName(delivery.select(*raw_cols))
+    else:
+        pool = delivery.select(*raw_cols)
+    merged = ops.latest_versions(pool).select(*raw_cols).withColumn("_bucket", bucket).persist()
+    touched_ids = incoming.select("sessionID").distinct()
+    changed = merged.join(touched_ids, "sessionID", "left_semi")
+
+    new_rows = ops.session_features(ops.clean_sessions(changed.drop("_bucket"), s), s)
+    count_cols = ("hour_slot", "queue_length_proxy", "isCongested", "daily_sessions", "occupancy_density")
+    base_cols = [c for c in ops.PROCESSED_COLUMNS if c not in count_cols]
+    if has_store and _exists(spark, processed_path):
+        processed = spark.read.parquet(processed_path)
+        old_dates = processed.join(touched_ids, "sessionID", "left_semi").select("date")
+        dates = old_dates.unionByName(new_rows.select("date")).distinct()
+        kept = processed.join(dates, "date", "left_semi").join(touched_ids, "sessionID", "left_anti").select(*base_cols)
+        rows = kept.unionByName(new_rows.select(*base_cols))
+    else:
+        rows = new_rows.select(*base_cols)
+    recounted = ops.station_counts(rows.drop("date")).select(*ops.PROCESSED_COLUMNS)
+    staged = os.path.join(store_dir, "_staged")
+    # Stage both results first: the stored tables they replace are read above.
+    write_table(recounted, os.path.join(staged, "processed"))
+    write_table(merged, os.path.join(staged, "versions"))
+    merged.unpersist()
+    _dynamic_overwrite(spark.read.parquet(os.path.join(staged, "versions")), versions_path, ["_bucket"])
+    _dynamic_overwrite(
+        spark.read.parquet(os.path.join(staged, "processed")), processed_path, ["date"], ["connectionTime", "sessionID"]
+    )
+    return spark.read.parquet(processed_path).select(*ops.PROCESSED_COLUMNS)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    from kilowatt.sources.storage import path_exists
+
+    return path_exists(spark, os.path.join(path, "_SUCCESS")) or path_exists(spark, path)
