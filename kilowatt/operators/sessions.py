@@ -38,7 +38,11 @@ def _rules(s: Settings):
     )
 
 
-RULE_NAMES = tuple(name for name, _ in _rules(DEFAULTS))
+# Names of the cleaning rules, in the order they are applied.
+RULE_NAMES = (
+    "required_present", "times_parsed", "idle_nonnegative", "charging_nonnegative",
+    "session_positive", "session_max_24h", "kwh_max_100",
+)
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ from kilowatt.functions.exprs import epoch_micros, gmt_timestamp
 from kilowatt.operators import sessions as ops
 from kilowatt.sources.schemas import CHARGE_SESSIONS
 
-_EPOCH = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+def _epoch():
+    return F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
 
 STATE = StructType(
     [
@@ -128,7 +130,7 @@ def _clean_schema(spark: SparkSession) -> StructType:
 
 def _slot(col):
     """Back from UTC epoch microseconds to a zone-less timestamp."""
-    return F.timestamp_add("MICROSECOND", col, _EPOCH)
+    return F.timestamp_add("MICROSECOND", col, _epoch())
 
 
 def run_session_stream(
