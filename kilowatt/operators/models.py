@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatt.functions.exprs import clip, round_half_up, unit_draw
+from kilowatt.operators.ranking import global_row_number
 from kilowatt.sources.storage import path_exists
 
 # Features of the district utilisation model, and its target.
@@ -129,6 +130,8 @@ def sampled_shapley(
     key: str,
     samples: int = 64,
     seed: int = 42,
+    bg_group: str = "gridID",
+    bg_order: str = "timestamp_idx",
 ) -> DataFrame:
     """Per (row, feature) Shapley value estimates by permutation sampling.
 
@@ -140,13 +143,16 @@ def sampled_shapley(
     reverse) to reduce variance. Every step is a DataFrame job: rows x
     samples x (features + 1) points are scored by ``model.transform``.
 
+    Background rows are numbered 0..n-1 per ``bg_group`` (ordered by
+    ``bg_order``) with running offsets, so no single task numbers them all.
+
     Returns key, feature, shapley.
     """
     feats = list(features)
     k = len(feats)
-    bg = background.select(*feats).withColumn("_bg_id", F.monotonically_increasing_id())
-    bg = bg.withColumn("_bg_idx", F.row_number().over(Window.orderBy("_bg_id")) - 1)
-    n_bg = bg.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
+    bg = global_row_number(background.select(bg_group, bg_order, *feats), bg_group, [F.col(bg_order)], "_bg_idx")
+    bg = bg.withColumn("_bg_idx", F.col("_bg_idx") - 1)
+    n_bg = background.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
 
     pairs = samples // 2
     base = rows.select(F.col(key).alias("_key"), *[F.col(f).alias(f"_x_{i}") for i, f in enumerate(feats)])

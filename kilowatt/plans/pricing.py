@@ -19,7 +19,7 @@ from kilowatt.operators import impact, policy as pol, tariffs
 from kilowatt.operators.reports import hourly_mean_revenue
 from kilowatt.plans.panel import load_panel
 from kilowatt.plans.sessions import load_processed_sessions
-from kilowatt.sources.sinks import work_path, write_table
+from kilowatt.sources.sinks import shared_dir, work_path, write_table
 from kilowatt.sources.storage import path_exists
 
 EXACT = 0.0  # epsilon at which decisions are fixed exactly
@@ -38,10 +38,16 @@ def _hourly(spark, base_dir):
 
 
 def _revenue(spark, base_dir, epsilon=EXACT, s=DEFAULTS):
+    """Decision rows with revenues, checkpointed to the shared folder.
+
+    The KPI jobs branch several aggregates off these rows; the checkpoint
+    runs the panel-to-decisions chain once and cuts its lineage.
+    """
+    shared_dir(spark)
     decisions = tariffs.tariff_decisions(
         _signal(spark, base_dir, s), tariffs.initial_policy(spark, s), _hourly(spark, base_dir), epsilon, s.seed, s
     )
-    return tariffs.tariff_revenue(decisions, s)
+    return tariffs.tariff_revenue(decisions, s).checkpoint()
 
 
 def assign_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
