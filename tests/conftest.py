@@ -51,8 +51,8 @@ def assert_frames_match(got, expected, keys):
 
     assert list(got.columns) == list(expected.columns)
     assert len(got) == len(expected)
-    g = got.sort_values(keys).reset_index(drop=True)
-    e = expected[list(got.columns)].sort_values(keys).reset_index(drop=True)
+    g = got.sort_values(keys, na_position="first").reset_index(drop=True)
+    e = expected[list(got.columns)].sort_values(keys, na_position="first").reset_index(drop=True)
     for c in got.columns:
         a, b = g[c], e[c]
         if pd.api.types.is_float_dtype(a) or pd.api.types.is_float_dtype(b):
