@@ -2,7 +2,9 @@
 
 Each ``sql/<query>.sql`` file computes one query over the input tables
 registered as views under their own names. Files may use ``{panel}`` for the
-panel query (``sql/panel_alignment.sql``). Used by the tests to check each job.
+panel query (``sql/panel_alignment.sql``), ``{clean}`` for the cleaned sessions
+(``sql/session_cleaning.sql``) and ``{sessions}`` for the processed sessions
+(``sql/session_preprocessing.sql``). Used by the tests to check each job.
 """
 
 from __future__ import annotations
@@ -16,11 +18,16 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
+SHARED = {"{panel}": "panel_alignment", "{clean}": "session_cleaning", "{sessions}": "session_preprocessing"}
+
+
 def reference_sql(name: str) -> str:
     """The SQL of query ``name`` with shared sub-queries filled in."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    if "{panel}" in text:
-        text = text.replace("{panel}", _strip_comments((SQL_DIR / "panel_alignment.sql").read_text()))
+    while any(k in text for k in SHARED):
+        for key, source in SHARED.items():
+            if key in text:
+                text = text.replace(key, _strip_comments((SQL_DIR / f"{source}.sql").read_text()))
     return text
 
 
