@@ -61,7 +61,7 @@ def null_profile(df: DataFrame, dataset: str) -> DataFrame:
     agg = df.agg(F.count(F.lit(1)).alias("_rows"), *[missing(f).alias(f"_m{i}") for i, f in enumerate(fields)])
     pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"_m{i}").alias("null_count")) for i, f in enumerate(fields)])
     return agg.select(F.col("_rows").alias("rows"), F.explode(pairs).alias("p")).select(
-        F.lit(dataset).alias("dataset"), "p.column_name", F.col("rows").cast("long"), F.col("p.null_count").cast("long")
+        F.lit(dataset).alias("dataset"), "p.column_name", F.col("rows").cast("long").alias("rows"), F.col("p.null_count").cast("long").alias("null_count")
     )
 
 

@@ -4,7 +4,10 @@ Each ``sql/<query>.sql`` file computes one query over the input tables
 registered as views under their own names. Files may use ``{panel}`` for the
 panel query (``sql/panel_alignment.sql``), ``{clean}`` for the cleaned sessions
 (``sql/session_cleaning.sql``) and ``{sessions}`` for the processed sessions
-(``sql/session_preprocessing.sql``). Used by the tests to check each job.
+(``sql/session_preprocessing.sql``), and likewise ``{episodes}``, ``{standin}``,
+``{signal}``, ``{hourly}``, ``{rules}``, ``{decisions}``, ``{revenue}`` and
+``{what_if}`` for the pricing chain at epsilon 0. Used by the tests to check
+each job.
 """
 
 from __future__ import annotations
@@ -18,7 +21,19 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
-SHARED = {"{panel}": "panel_alignment", "{clean}": "session_cleaning", "{sessions}": "session_preprocessing"}
+SHARED = {
+    "{panel}": "panel_alignment",
+    "{clean}": "session_cleaning",
+    "{sessions}": "session_preprocessing",
+    "{episodes}": "assign_episodes",
+    "{standin}": "standin_utilization",
+    "{signal}": "demand_signal",
+    "{hourly}": "standin_hourly_revenue",
+    "{rules}": "rule_tariffs",
+    "{decisions}": "tariff_decisions",
+    "{revenue}": "tariff_revenue",
+    "{what_if}": "elasticity_what_if",
+}
 
 
 def reference_sql(name: str) -> str:
