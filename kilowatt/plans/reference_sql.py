@@ -33,6 +33,7 @@ SHARED = {
     "{decisions}": "tariff_decisions",
     "{revenue}": "tariff_revenue",
     "{what_if}": "elasticity_what_if",
+    "{rewards}": "decision_rewards",
 }
 
 
