@@ -39,7 +39,11 @@ SHARED = {
 
 def reference_sql(name: str) -> str:
     """The SQL of query ``name`` with shared sub-queries filled in."""
-    text = (SQL_DIR / f"{name}.sql").read_text()
+    return expand((SQL_DIR / f"{name}.sql").read_text())
+
+
+def expand(text: str) -> str:
+    """Fill the shared sub-query placeholders of a SQL text."""
     while any(k in text for k in SHARED):
         for key, source in SHARED.items():
             if key in text:
