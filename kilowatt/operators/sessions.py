@@ -21,6 +21,10 @@ KEPT_RAW = (
     "doneChargingTime", "kWhDelivered", "userID", "WhPerMile", "kWhRequested",
     "milesRequested", "minutesAvailable", "requestedDeparture",
 )
+# Raw columns cleaning reads: the kept ones plus the version keys. Selecting
+# them before the version aggregate lets the scan skip the long JSON and
+# export-noise fields.
+VERSION_INPUT = KEPT_RAW + ("record_id", "modifiedAt")
 DURATIONS = ("session_duration_hr", "charging_duration_hr", "idle_time_hr")
 CLEAN_COLUMNS = KEPT_RAW + DURATIONS
 
@@ -53,6 +57,7 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     the map side, so even a record copied a billion times never lands whole in
     one task.
     """
+    raw = raw.select(*VERSION_INPUT)
     cols = raw.columns
     order = F.struct(gmt_timestamp("modifiedAt").alias("m"), F.col("record_id").alias("r"))
     picked = raw.groupBy("sessionID").agg(

@@ -98,7 +98,7 @@ def merge_session_delivery(
     """Merge a delivery of raw records into the processed sessions under ``store_dir``.
 
     ``store_dir`` holds ``versions`` (the latest raw record per sessionID, kept
-    or not, bucketed by a hash of sessionID) and ``processed_sessions``
+    or not, with the columns cleaning reads, bucketed by a hash of sessionID) and ``processed_sessions``
     (partitioned by date). Only touched version buckets and touched dates are
     rewritten. Per sessionID the latest modifiedAt wins across all deliveries;
     station-hour and station-day counts are recounted over every touched date.
@@ -107,10 +107,11 @@ def merge_session_delivery(
     versions_path = os.path.join(store_dir, "versions")
     processed_path = os.path.join(store_dir, "processed_sessions")
     bucket = F.pmod(F.xxhash64("sessionID"), F.lit(VERSION_BUCKETS)).cast("int")
-    raw_cols = delivery.columns
+    raw_cols = list(ops.VERSION_INPUT)
     has_store = _exists(spark, versions_path)
 
-    incoming = delivery.select(*raw_cols).withColumn("_bucket", bucket)
+    delivery = delivery.select(*raw_cols)
+    incoming = delivery.withColumn("_bucket", bucket)
     if has_store:
         old_versions = spark.read.parquet(versions_path)
         touched_buckets = incoming.select("_bucket").distinct()
