@@ -126,3 +126,23 @@ def epoch_micros(ntz) -> Column:
     t = _col(ntz)
     utc = F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t), F.lit("UTC"))
     return F.unix_micros(utc)
+
+
+def mean_half_up(c, places: int) -> Column:
+    """Mean of values with at most ``places`` decimals, rounded half away from zero, exactly.
+
+    The values are summed as integers of 10^-places, so the rounding of a mean
+    that falls exactly on a tie does not depend on summation order.
+    NULLs are skipped; NULL when there are no values.
+    """
+    scale = 10**places
+    units = F.round(_col(c).cast("double") * scale).cast("long")
+    s = F.sum(units)
+    n = F.count(units)
+    # Integer division of exact longs: floor((2|s| + n) / 2n) is |s|/n rounded half up.
+    return F.when(n > 0, F.signum(s) * _int_div(F.abs(s) * 2 + n, n * 2) / F.lit(float(scale))).cast("double")
+
+
+def _int_div(a: Column, b: Column) -> Column:
+    """Exact integer division of two long columns."""
+    return (a - F.pmod(a, b)) / b

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilowatt.config import DEFAULTS, Settings
-from kilowatt.functions.exprs import clip, round_half_up as r
+from kilowatt.functions.exprs import clip, mean_half_up, round_half_up as r
 
 ZONES = ("surge", "discount", "standard")
 
@@ -46,22 +46,32 @@ def _util_means(what_if: DataFrame) -> DataFrame:
 
 
 def kpi_utilization(what_if: DataFrame) -> DataFrame:
-    """Mean utilisation before and after the tariffs, and the change, per episode."""
-    m = _util_means(what_if)
+    """Mean utilisation before and after the tariffs, and the change, per episode.
+
+    The before mean is of 4-place values, so it is rounded exactly.
+    """
+    m = what_if.groupBy("episode").agg(
+        F.avg("predicted_util").alias("before"), F.avg("simulated_util_after").alias("after"),
+        mean_half_up("predicted_util", 4).alias("before4"),
+    )
     return m.select(
-        "episode", r("before", 4).alias("charger_util_before"), r("after", 4).alias("charger_util_after"),
+        "episode", F.col("before4").alias("charger_util_before"), r("after", 4).alias("charger_util_after"),
         r(F.col("after") - F.col("before"), 4).alias("charger_util_change"),
     )
 
 
 def kpi_by_zone(what_if: DataFrame) -> DataFrame:
-    """Per episode and pricing action (all three always present): count, utilisation, tariff, gain."""
+    """Per episode and pricing action (all three always present): count, utilisation, tariff, gain.
+
+    Means of values that already have few decimals (utilisation, tariff, gain)
+    are rounded exactly.
+    """
     agg = what_if.groupBy("episode", F.col("pricing_action").alias("zone")).agg(
         F.count(F.lit(1)).alias("zones_count"),
-        r(F.avg("predicted_util"), 4).alias("util_before"),
+        mean_half_up("predicted_util", 4).alias("util_before"),
         r(F.avg("simulated_util_after"), 4).alias("util_after"),
-        r(F.avg("bandit_tariff_kwh"), 2).alias("mean_tariff"),
-        r(F.avg("bandit_revenue_gain_pct"), 3).alias("revenue_gain_pct"),
+        mean_half_up("bandit_tariff_kwh", 2).alias("mean_tariff"),
+        mean_half_up("bandit_revenue_gain_pct", 3).alias("revenue_gain_pct"),
     )
     # Every episode gets all three zones, empty ones included.
     frame = what_if.select("episode").distinct().withColumn("zone", F.explode(F.array(*[F.lit(z) for z in ZONES])))

@@ -93,3 +93,12 @@ def test_history_keeps_last_fifty(spark):
     )
     kept = sorted(r["episode"] for r in recent_history(hist).collect())
     assert kept == list(range(11, 61))
+
+
+def test_mean_half_up_ties(spark):
+    from kilowatt.functions.exprs import mean_half_up
+
+    # Means that fall exactly on a tie round away from zero.
+    df = spark.createDataFrame([(1, 0.171), (1, 0.172), (2, -0.001), (2, -0.002), (3, None), (4, 0.1), (4, 0.2), (4, 0.2)], "k int, v double")
+    got = {r["k"]: r["m"] for r in df.groupBy("k").agg(mean_half_up("v", 3).alias("m")).collect()}
+    assert got == {1: 0.172, 2: -0.002, 3: None, 4: 0.167}
