@@ -2,26 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatt.config import DEFAULTS, Settings
 from kilowatt.operators.panel import district_order
-from kilowatt.operators.ranking import global_row_number
 
 
 def with_episodes(panel: DataFrame, episodes: int = DEFAULTS.episodes) -> DataFrame:
     """Add ``episode``: rows in (timestamp, gridID) order cut into ``episodes`` equal batches.
 
     With N rows and size = floor(N / episodes), row r gets ceil(r / size); rows
-    past episodes x size get NULL. Rows are numbered per tick (a tick holds one
-    row per district), with running offsets over the per-tick counts.
+    past episodes x size get NULL.
+
+    Rows are counted per tick (a small aggregate) and running offsets give each
+    tick its range of positions. A tick whose whole range falls in one episode
+    takes it through a broadcast join on the tick table, with no shuffle of
+    the panel. Only the rows of ticks that straddle an episode boundary (at
+    most ``episodes`` ticks) are ranked within their tick.
     """
-    numbered = global_row_number(panel, "timestamp", [F.col("gridID"), F.col("timestamp_idx")], "_r")
-    total = panel.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
+    ts = "timestamp"
+    counts = panel.groupBy(ts).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per tick: the running offsets are taken over the tick counts.
+    before = Window.orderBy(F.col(ts).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    ticks = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    total = counts.agg(F.sum("_n").alias("n")).select("n").scalar()
     size = F.floor(total / F.lit(episodes))
-    episode = F.when((size > 0) & (F.col("_r") <= size * episodes), F.ceil(F.col("_r") / size).cast("int"))
-    return numbered.withColumn("episode", episode).drop("_r")
+    limit = size * episodes
+
+    def episode_of(pos):
+        return F.when((size > 0) & (pos <= limit), F.ceil(pos / size).cast("int"))
+
+    first, last = F.col("_offset") + 1, F.col("_offset") + F.col("_n")
+    ticks = ticks.select(
+        ts, "_offset",
+        F.when(
+            (size > 0) & (last <= limit) & (episode_of(first) == episode_of(last)), episode_of(first)
+        ).alias("_whole"),
+        ((size > 0) & (first <= limit) & ~((last <= limit) & (episode_of(first) == episode_of(last)))).alias("_split"),
+    )
+    joined = panel.join(F.broadcast(ticks), panel[ts].eqNullSafe(ticks[ts]), "left").drop(ticks[ts])
+    whole = joined.where(~F.col("_split")).withColumn("episode", F.col("_whole"))
+    within = Window.partitionBy(ts).orderBy(F.col("gridID"), F.col("timestamp_idx"))
+    split = joined.where(F.col("_split")).withColumn(
+        "episode", episode_of(F.col("_offset") + F.row_number().over(within))
+    )
+    cols = panel.columns + ["episode"]
+    return whole.select(*cols).unionByName(split.select(*cols))
 
 
 def standin_predictions(panel: DataFrame, s: Settings = DEFAULTS) -> DataFrame:

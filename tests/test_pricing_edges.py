@@ -102,3 +102,21 @@ def test_mean_half_up_ties(spark):
     df = spark.createDataFrame([(1, 0.171), (1, 0.172), (2, -0.001), (2, -0.002), (3, None), (4, 0.1), (4, 0.2), (4, 0.2)], "k int, v double")
     got = {r["k"]: r["m"] for r in df.groupBy("k").agg(mean_half_up("v", 3).alias("m")).collect()}
     assert got == {1: 0.172, 2: -0.002, 3: None, 4: 0.167}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_episodes_equal_plain_row_numbers(spark, data_dir, scale):
+    from pyspark.sql import Window
+
+    from kilowatt.plans.panel import load_panel
+
+    panel = load_panel(spark, f"{data_dir}/{scale}").select("timestamp_idx", "gridID", "timestamp").persist()
+    n = panel.count()
+    size = n // 15
+    w = Window.orderBy(F.col("timestamp").asc_nulls_first(), "gridID", "timestamp_idx")
+    plain = panel.withColumn("r", F.row_number().over(w)).select(
+        "timestamp_idx", "gridID", F.when(F.col("r") <= size * 15, F.ceil(F.col("r") / size).cast("int")).alias("episode")
+    )
+    got = episodes.with_episodes(panel).select("timestamp_idx", "gridID", "episode")
+    assert got.count() == n
+    assert got.exceptAll(plain).count() == 0
