@@ -120,12 +120,18 @@ def unit_draw(*parts) -> Column:
 def epoch_micros(ntz) -> Column:
     """Microseconds since 1970-01-01 of a whole-second zone-less timestamp read as UTC.
 
-    Independent of the session time zone, so differences never shift across
-    a daylight-saving change.
+    Built from the date's day number and the clock fields, so it never
+    depends on the session time zone (no daylight-saving shifts) and stays
+    cheap integer arithmetic.
     """
     t = _col(ntz)
-    utc = F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.second(t), F.lit("UTC"))
-    return F.unix_micros(utc)
+    seconds = (
+        F.unix_date(F.to_date(t)).cast("long") * 86400
+        + F.hour(t).cast("long") * 3600
+        + F.minute(t).cast("long") * 60
+        + F.second(t).cast("long")
+    )
+    return seconds * 1000000
 
 
 def mean_half_up(c, places: int) -> Column:

@@ -281,9 +281,12 @@ def _prepare(spark, run_dir, panel, sessions, s):
     """Demand signal, episode queues and hourly revenue, computed once and stored."""
     paths = {n: os.path.join(run_dir, "inputs", n) for n in ("signal", "queues", "hourly_revenue")}
     if not path_exists(spark, os.path.join(paths["hourly_revenue"], "_SUCCESS")):
-        scored = ep.standin_predictions(ep.with_episodes(panel, s.episodes), s)
+        # The episode cut, the signal and the queues all read the panel: compute it once.
+        shared_dir(spark)
+        with_eps = ep.with_episodes(panel.checkpoint(), s.episodes).checkpoint()
+        scored = ep.standin_predictions(with_eps, s)
         write_table(ep.demand_signal(ep.complete_features(scored), s), paths["signal"], partition_by=["episode"])
-        write_table(ep.episode_queues(ep.with_episodes(panel, s.episodes)), paths["queues"])
+        write_table(ep.episode_queues(with_eps), paths["queues"])
         write_table(hourly_mean_revenue(sessions), paths["hourly_revenue"])
     return {n: spark.read.parquet(p) for n, p in paths.items()}
 

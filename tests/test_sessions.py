@@ -116,3 +116,15 @@ def test_upsert_equals_rebuild(spark, data_dir, tmp_path):
     rebuilt = ops.processed_sessions(raw)
     assert merged.count() == rebuilt.count()
     assert merged.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(merged).count() == 0
+
+
+def test_durations_ignore_session_time_zone(spark):
+    # A made-up session across the US daylight-saving change of 9 March 2025.
+    raw = raw_rows(spark, [rec("z", "r1", "Sun, 09 Mar 2025 01:30:00 GMT", "Sun, 09 Mar 2025 03:30:00 GMT", "Sun, 09 Mar 2025 02:30:00 GMT")])
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = ops.clean_sessions(raw).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert row["session_duration_hr"] == 2.0 and row["charging_duration_hr"] == 1.0
