@@ -19,7 +19,8 @@ def with_episodes(panel: DataFrame, episodes: int = DEFAULTS.episodes) -> DataFr
     tick its range of positions. A tick whose whole range falls in one episode
     takes it through a broadcast join on the tick table, with no shuffle of
     the panel. Only the rows of ticks that straddle an episode boundary (at
-    most ``episodes`` ticks) are ranked within their tick.
+    most ``episodes`` ticks, one row per district each) are ranked within
+    their tick, and their ranks are broadcast back.
     """
     ts = "timestamp"
     counts = panel.groupBy(ts).agg(F.count(F.lit(1)).alias("_n"))
@@ -41,14 +42,17 @@ def with_episodes(panel: DataFrame, episodes: int = DEFAULTS.episodes) -> DataFr
         ).alias("_whole"),
         ((size > 0) & (first <= limit) & ~((last <= limit) & (episode_of(first) == episode_of(last)))).alias("_split"),
     )
+    # The tick table has one row per tick, so the joins below are broadcast.
     joined = panel.join(F.broadcast(ticks), panel[ts].eqNullSafe(ticks[ts]), "left").drop(ticks[ts])
-    whole = joined.where(~F.col("_split")).withColumn("episode", F.col("_whole"))
     within = Window.partitionBy(ts).orderBy(F.col("gridID"), F.col("timestamp_idx"))
-    split = joined.where(F.col("_split")).withColumn(
-        "episode", episode_of(F.col("_offset") + F.row_number().over(within))
+    split_ticks = ticks.where(F.col("_split")).select(ts)
+    straddling = panel.select(ts, "gridID", "timestamp_idx").join(
+        F.broadcast(split_ticks), panel[ts].eqNullSafe(split_ticks[ts]), "left_semi"
     )
-    cols = panel.columns + ["episode"]
-    return whole.select(*cols).unionByName(split.select(*cols))
+    ranks = straddling.withColumn("_rank", F.row_number().over(within)).drop(ts)
+    tagged = joined.join(F.broadcast(ranks), ["gridID", "timestamp_idx"], "left")
+    episode = F.when(F.col("_split"), episode_of(F.col("_offset") + F.col("_rank"))).otherwise(F.col("_whole"))
+    return tagged.withColumn("episode", episode).select(*panel.columns, "episode")
 
 
 def standin_predictions(panel: DataFrame, s: Settings = DEFAULTS) -> DataFrame:

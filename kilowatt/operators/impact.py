@@ -149,7 +149,72 @@ EPISODE_KPI_COLUMNS = (
 
 
 def episode_kpis(revenue: DataFrame, queues: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
-    """The 38-column impact row per episode, joined from the KPI tables on episode."""
+    """The 38-column impact row per episode.
+
+    All KPIs come from ONE grouped aggregate over the decision rows (zone
+    results as conditional aggregates) plus the per-episode queue table, so
+    an episode costs one scan and one shuffle instead of a join of seven
+    separately aggregated tables. Formulas are those of the single KPI
+    functions above.
+    """
+    w = elasticity_what_if(revenue, s)
+    vol = F.col("total_volume")
+    act = F.col("pricing_action")
+    disc = act == "discount"
+    aggs = [
+        F.sum(F.col("bandit_tariff_kwh") * s.energy_per_session * vol).alias("_dyn"),
+        F.sum(vol).alias("_vol"),
+        F.avg("predicted_util").alias("_before"),
+        F.avg("simulated_util_after").alias("_after"),
+        mean_half_up("predicted_util", 4).alias("charger_util_before"),
+        F.coalesce(F.sum(F.when(disc, vol)), F.lit(0.0)).alias("_ob"),
+        F.coalesce(
+            F.sum(F.when(disc, vol * (1.0 + abs(s.elasticity) * F.abs(F.col("price_change_pct")) / 100.0))), F.lit(0.0)
+        ).alias("_oa"),
+        F.avg("price_change_pct").alias("_pc"),
+    ]
+    for z in ZONES:
+        in_z = act == z
+        aggs += [
+            F.count_if(in_z).cast("long").alias(f"{z}_zones_count"),
+            mean_half_up(F.when(in_z, F.col("predicted_util")), 4).alias(f"{z}_util_before"),
+            r(F.avg(F.when(in_z, F.col("simulated_util_after"))), 4).alias(f"{z}_util_after"),
+            mean_half_up(F.when(in_z, F.col("bandit_tariff_kwh")), 2).alias(f"{z}_mean_tariff"),
+            mean_half_up(F.when(in_z, F.col("bandit_revenue_gain_pct")), 3).alias(f"{z}_revenue_gain_pct"),
+        ]
+    agg = w.groupBy("episode").agg(*aggs)
+    base = F.lit(s.baseline_revenue) * F.col("_vol")
+    kwh = F.lit(s.energy_per_session) * F.col("_vol")
+    score = F.when(kwh > 0, F.col("_dyn") / kwh).otherwise(0.0)
+    ratio = F.when(F.col("_before") == 0, 1.0).otherwise(F.col("_after") / F.col("_before"))
+    out = agg.join(queues, "episode", "left").withColumn("_qa", F.col("queue_before_raw") * ratio)
+    cols = {
+        "revenue_gain_pct": r(F.when(base > 0, (F.col("_dyn") - base) / base * 100.0).otherwise(0.0), 3),
+        "total_dynamic_revenue": r("_dyn", 2),
+        "total_baseline_revenue": r(base, 2),
+        "charger_util_after": r("_after", 4),
+        "charger_util_change": r(F.col("_after") - F.col("_before"), 4),
+        "offpeak_sessions_before": r("_ob", 1),
+        "offpeak_sessions_after": r("_oa", 1),
+        "offpeak_uplift_pct": r(F.when(F.col("_ob") > 0, (F.col("_oa") - F.col("_ob")) / F.col("_ob") * 100.0).otherwise(0.0), 3),
+        "queue_before": r("queue_before_raw", 4),
+        "queue_after": r("_qa", 4),
+        "wait_reduction_minutes": r((F.col("queue_before_raw") - F.col("_qa")) * s.minutes_per_queue_unit, 2),
+        "avg_price_change_pct": r("_pc", 3),
+        "customer_response_rate": r(F.col("_pc") * s.elasticity, 3),
+        "elasticity_assumption": F.lit(s.elasticity),
+        "pricing_efficiency_score": r(score, 4),
+        "baseline_efficiency": F.lit(s.base_tariff),
+        "efficiency_improvement": r(score - s.base_tariff, 4),
+        "timestamp": F.localtimestamp(),
+    }
+    for z in ZONES:
+        cols[f"{z}_util_change"] = r(F.col(f"{z}_util_after") - F.col(f"{z}_util_before"), 4)
+    return out.withColumns(cols).select(*EPISODE_KPI_COLUMNS)
+
+
+def episode_kpis_by_join(revenue: DataFrame, queues: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """The same row built by joining the single KPI tables on episode (a cross-check)."""
     what_if = elasticity_what_if(revenue, s)
     zones = kpi_by_zone(what_if)
     wide = zones.groupBy("episode").agg(

@@ -25,36 +25,53 @@ from kilowatt.sources.storage import path_exists
 EXACT = 0.0  # epsilon at which decisions are fixed exactly
 
 
-def _scored(spark, base_dir, s=DEFAULTS):
-    return ep.standin_predictions(ep.with_episodes(load_panel(spark, base_dir, s), s.episodes), s)
+def _episode_panel(spark, base_dir, s=DEFAULTS):
+    """The panel with episodes, checkpointed to the shared folder.
+
+    The episode cut needs the tick counts before it can tag rows, and the
+    signal and queues both read the tagged rows; checkpointing the panel and
+    the tagged panel computes each once.
+    """
+    shared_dir(spark)
+    return ep.with_episodes(load_panel(spark, base_dir, s).checkpoint(), s.episodes).checkpoint()
+
+
+def _signal_from(episode_panel, s=DEFAULTS):
+    return ep.demand_signal(ep.complete_features(ep.standin_predictions(episode_panel, s)), s)
 
 
 def _signal(spark, base_dir, s=DEFAULTS):
-    return ep.demand_signal(ep.complete_features(_scored(spark, base_dir, s)), s)
+    return _signal_from(_episode_panel(spark, base_dir, s), s)
 
 
 def _hourly(spark, base_dir):
     return hourly_mean_revenue(load_processed_sessions(spark, base_dir))
 
 
-def _revenue(spark, base_dir, epsilon=EXACT, s=DEFAULTS):
+def _revenue_from(spark, signal, hourly, epsilon=EXACT, s=DEFAULTS):
     """Decision rows with revenues, checkpointed to the shared folder.
 
     The KPI jobs branch several aggregates off these rows; the checkpoint
     runs the panel-to-decisions chain once and cuts its lineage.
     """
     shared_dir(spark)
-    decisions = tariffs.tariff_decisions(
-        _signal(spark, base_dir, s), tariffs.initial_policy(spark, s), _hourly(spark, base_dir), epsilon, s.seed, s
-    )
+    decisions = tariffs.tariff_decisions(signal, tariffs.initial_policy(spark, s), hourly, epsilon, s.seed, s)
     return tariffs.tariff_revenue(decisions, s).checkpoint()
 
 
+def _revenue(spark, base_dir, epsilon=EXACT, s=DEFAULTS):
+    return _revenue_from(spark, _signal(spark, base_dir, s), _hourly(spark, base_dir), epsilon, s)
+
+
+def _revenue_and_queues(spark, base_dir, s=DEFAULTS):
+    panel = _episode_panel(spark, base_dir, s)
+    signal = _signal_from(panel, s)
+    return _revenue_from(spark, signal, _hourly(spark, base_dir), EXACT, s), ep.episode_queues(panel), signal
+
+
 def assign_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Panel rows cut into 15 equal, time-ordered episodes."""
-    return ep.with_episodes(load_panel(spark, base_dir)).where(F.col("episode").isNotNull()).select(
-        "timestamp_idx", "gridID", "episode"
-    )
+    return _episode_panel(spark, base_dir).where(F.col("episode").isNotNull()).select("timestamp_idx", "gridID", "episode")
 
 
 def standin_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -133,12 +150,13 @@ def kpi_offpeak_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _queues(spark, base_dir, s=DEFAULTS):
-    return ep.episode_queues(ep.with_episodes(load_panel(spark, base_dir, s), s.episodes))
+    return ep.episode_queues(_episode_panel(spark, base_dir, s))
 
 
 def kpi_wait_reduction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Queue before and after, and minutes saved, per episode."""
-    return impact.kpi_wait_reduction(_queues(spark, base_dir), impact.elasticity_what_if(_revenue(spark, base_dir)))
+    rev, queues, _ = _revenue_and_queues(spark, base_dir)
+    return impact.kpi_wait_reduction(queues, impact.elasticity_what_if(rev))
 
 
 def kpi_customer_response(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,7 +171,8 @@ def kpi_pricing_efficiency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def episode_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 38-column impact row per episode."""
-    return impact.episode_kpis(_revenue(spark, base_dir), _queues(spark, base_dir))
+    rev, queues, _ = _revenue_and_queues(spark, base_dir)
+    return impact.episode_kpis(rev, queues)
 
 
 def decision_rewards(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,10 +230,8 @@ def decision_log_rows(signal: DataFrame, summary: DataFrame, kpis: DataFrame) ->
 
 def decision_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit rows for every episode, priced without exploration under the initial policy."""
-    rev = _revenue(spark, base_dir)
-    return decision_log_rows(
-        _signal(spark, base_dir), tariffs.pricing_summary(rev), impact.episode_kpis(rev, _queues(spark, base_dir))
-    )
+    rev, queues, signal = _revenue_and_queues(spark, base_dir)
+    return decision_log_rows(signal, tariffs.pricing_summary(rev), impact.episode_kpis(rev, queues))
 
 
 # ---------------------------------------------------------------- episodes and the learning run

@@ -120,3 +120,17 @@ def test_episodes_equal_plain_row_numbers(spark, data_dir, scale):
     got = episodes.with_episodes(panel).select("timestamp_idx", "gridID", "episode")
     assert got.count() == n
     assert got.exceptAll(plain).count() == 0
+
+
+def test_fused_kpis_equal_joined_kpis(spark, data_dir):
+    from kilowatt.plans import pricing
+
+    base = f"{data_dir}/sf0.01"
+    rev = pricing._revenue(spark, base)
+    queues = pricing._queues(spark, base)
+    fused = impact.episode_kpis(rev, queues).drop("timestamp").orderBy("episode").collect()
+    joined = impact.episode_kpis_by_join(rev, queues).drop("timestamp").orderBy("episode").collect()
+    assert len(fused) == len(joined) == 15
+    for a, b in zip(fused, joined):
+        for k in a.asDict():
+            assert a[k] == pytest.approx(b[k], abs=1e-9) if a[k] is not None else b[k] is None, k
