@@ -28,12 +28,12 @@ EXACT = 0.0  # epsilon at which decisions are fixed exactly
 def _episode_panel(spark, base_dir, s=DEFAULTS):
     """The panel with episodes, checkpointed to the shared folder.
 
-    The episode cut needs the tick counts before it can tag rows, and the
-    signal and queues both read the tagged rows; checkpointing the panel and
-    the tagged panel computes each once.
+    The episode cut reads the panel twice (tick counts, then rows) and the
+    signal and queues both read the tagged rows; with the panel checkpointed
+    once, every one of those passes is a scan of the stored rows.
     """
     shared_dir(spark)
-    return ep.with_episodes(load_panel(spark, base_dir, s).checkpoint(), s.episodes).checkpoint()
+    return ep.with_episodes(load_panel(spark, base_dir, s).checkpoint(), s.episodes)
 
 
 def _signal_from(episode_panel, s=DEFAULTS):
@@ -48,25 +48,30 @@ def _hourly(spark, base_dir):
     return hourly_mean_revenue(load_processed_sessions(spark, base_dir))
 
 
-def _revenue_from(spark, signal, hourly, epsilon=EXACT, s=DEFAULTS):
-    """Decision rows with revenues, checkpointed to the shared folder.
+def _revenue_from(spark, signal, hourly, epsilon=EXACT, s=DEFAULTS, materialize=False):
+    """Decision rows with revenues.
 
-    The KPI jobs branch several aggregates off these rows; the checkpoint
-    runs the panel-to-decisions chain once and cuts its lineage.
+    With ``materialize`` the rows are checkpointed to the shared folder: jobs
+    that branch several aggregates off them then run the panel-to-decisions
+    chain once.
     """
-    shared_dir(spark)
     decisions = tariffs.tariff_decisions(signal, tariffs.initial_policy(spark, s), hourly, epsilon, s.seed, s)
-    return tariffs.tariff_revenue(decisions, s).checkpoint()
+    revenue = tariffs.tariff_revenue(decisions, s)
+    if materialize:
+        shared_dir(spark)
+        revenue = revenue.checkpoint()
+    return revenue
 
 
-def _revenue(spark, base_dir, epsilon=EXACT, s=DEFAULTS):
-    return _revenue_from(spark, _signal(spark, base_dir, s), _hourly(spark, base_dir), epsilon, s)
+def _revenue(spark, base_dir, epsilon=EXACT, s=DEFAULTS, materialize=False):
+    return _revenue_from(spark, _signal(spark, base_dir, s), _hourly(spark, base_dir), epsilon, s, materialize)
 
 
 def _revenue_and_queues(spark, base_dir, s=DEFAULTS):
     panel = _episode_panel(spark, base_dir, s)
     signal = _signal_from(panel, s)
-    return _revenue_from(spark, signal, _hourly(spark, base_dir), EXACT, s), ep.episode_queues(panel), signal
+    revenue = _revenue_from(spark, signal, _hourly(spark, base_dir), EXACT, s, materialize=True)
+    return revenue, ep.episode_queues(panel), signal
 
 
 def assign_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,7 +187,7 @@ def decision_rewards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def update_policy(spark: SparkSession, base_dir: str) -> DataFrame:
     """The initial policy after folding in every decision's reward; stored for the next episode."""
-    rewards = impact.decision_rewards(impact.elasticity_what_if(_revenue(spark, base_dir)))
+    rewards = impact.decision_rewards(impact.elasticity_what_if(_revenue(spark, base_dir, materialize=True)))
     new = pol.update_policy(tariffs.initial_policy(spark), rewards, DEFAULTS.alpha)
     out = work_path(spark, "policy", fresh=True)
     write_table(new, out)
