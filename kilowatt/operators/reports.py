@@ -362,3 +362,18 @@ def zone_and_flag_totals(panel: DataFrame, sessions: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def station_hour_profile(sessions: DataFrame) -> DataFrame:
+    """Per station and connect hour: sessions, mean energy, mean idle hours and congestion share.
+
+    The session-side twin of the district-hour profile: where and when
+    chargers are blocked by idle cars, which is what idle fees and surge
+    tariffs target.
+    """
+    return sessions.where(F.col("stationID").isNotNull() & F.col("hour").isNotNull()).groupBy("stationID", "hour").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("kWhDelivered").alias("mean_kwh"),
+        F.avg("idle_time_hr").alias("mean_idle_hr"),
+        F.avg("isCongested").alias("congested_share"),
+    )

@@ -149,3 +149,30 @@ def pricing_summary(revenue: DataFrame) -> DataFrame:
         F.when(base > 0, (b - base) / base * 100.0).otherwise(0.0).alias("overall_gain_pct"),
         "decisions", "mean_bandit_tariff", "mean_rule_tariff",
     )
+
+
+def strategy_comparison(revenue: DataFrame) -> DataFrame:
+    """Per episode, bandit against rule tariffs side by side, both against the flat tariff.
+
+    Gains are total revenue over the flat-tariff total, volume held fixed;
+    ``better`` names the strategy with the higher total (ties: rule, the
+    simpler one).
+    """
+    agg = revenue.groupBy("episode").agg(
+        F.count(F.lit(1)).alias("decisions"),
+        F.sum("bandit_total_revenue").alias("bandit_revenue"),
+        F.sum("rule_total_revenue").alias("rule_revenue"),
+        F.sum("base_total_revenue").alias("base_revenue"),
+        F.count_if(F.col("bandit_tariff_kwh") != F.col("rule_tariff_kwh")).alias("disagreements"),
+    )
+    base = F.col("base_revenue")
+
+    def gain(c):
+        return F.when(base > 0, (F.col(c) - base) / base * 100.0).otherwise(0.0)
+
+    return agg.select(
+        "episode", "decisions", "bandit_revenue", "rule_revenue", "base_revenue",
+        gain("bandit_revenue").alias("bandit_gain_pct"), gain("rule_revenue").alias("rule_gain_pct"),
+        "disagreements",
+        F.when(F.col("bandit_revenue") > F.col("rule_revenue"), "bandit").otherwise("rule").alias("better"),
+    )

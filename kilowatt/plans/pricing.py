@@ -122,6 +122,11 @@ def tariff_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*rev.columns)
 
 
+def tariff_strategy_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per episode, bandit (without exploration) against rule tariffs, both against the flat tariff."""
+    return tariffs.strategy_comparison(_revenue(spark, base_dir))
+
+
 def pricing_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-episode revenue totals, gain and mean tariffs."""
     return tariffs.pricing_summary(_revenue(spark, base_dir))

@@ -96,6 +96,11 @@ def approx_session_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.approx_session_quantiles(_s(spark, base_dir))
 
 
+def station_hour_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and connect hour: sessions, energy, idle hours and congestion share."""
+    return reports.station_hour_profile(_s(spark, base_dir))
+
+
 def standin_hourly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean actual revenue per session by connect hour."""
     return reports.hourly_mean_revenue(_s(spark, base_dir))
