@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilowatt.config import DAY_ABBREVIATIONS, DAY_NAMES, DEFAULTS, TIME_OF_DAY, Settings
+from kilowatt.config import DAY_ABBREVIATIONS, DAY_NAMES, DEFAULTS, Settings
 from kilowatt.functions.exprs import clip, day_order, safe_div
 from kilowatt.functions.histogram import equal_width_histogram
 from kilowatt.operators.ranking import global_row_number

@@ -6,7 +6,6 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kilowatt.operators import profile, reports
 from kilowatt.plans.panel import load_panel
