@@ -40,11 +40,18 @@ def write_table(
     mode: str = "overwrite",
     sort_within: list[str] | None = None,
 ) -> None:
-    """Write a table; with ``overwrite`` the output replaces earlier output at ``path``."""
-    if partition_by:
-        df = df.repartition(*partition_by)
+    """Write a table; with ``overwrite`` the output replaces earlier output at ``path``.
+
+    With ``sort_within`` the rows are range-partitioned on the partition
+    columns and sort keys, so a partition value holding a large share of the
+    rows is written by several tasks, each file in sort order.
+    """
     if sort_within:
-        df = df.sortWithinPartitions(*((partition_by or []) + sort_within))
+        df = df.repartitionByRange(*((partition_by or []) + sort_within)).sortWithinPartitions(
+            *((partition_by or []) + sort_within)
+        )
+    elif partition_by:
+        df = df.repartition(*partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
