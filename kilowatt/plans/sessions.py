@@ -82,11 +82,10 @@ def session_preprocessing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str], sort_within: list[str] | None = None) -> None:
-    """Replace only the partitions present in ``df`` (range-partitioned when sorted, as in write_table)."""
+    """Replace only the partitions present in ``df``, rebalanced as in write_table."""
+    out = df.hint("rebalance", *partition_by)
     if sort_within:
-        out = df.repartitionByRange(*(partition_by + sort_within)).sortWithinPartitions(*(partition_by + sort_within))
-    else:
-        out = df.repartition(*partition_by)
+        out = out.sortWithinPartitions(*(partition_by + sort_within))
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 

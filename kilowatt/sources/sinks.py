@@ -42,16 +42,15 @@ def write_table(
 ) -> None:
     """Write a table; with ``overwrite`` the output replaces earlier output at ``path``.
 
-    With ``sort_within`` the rows are range-partitioned on the partition
-    columns and sort keys, so a partition value holding a large share of the
-    rows is written by several tasks, each file in sort order.
+    Rows are rebalanced on the partition columns: adaptive execution splits a
+    partition value that holds a large share of the rows over several tasks
+    and merges small ones, without a sampling pass over the input. With
+    ``sort_within`` each written file is sorted by those keys.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     if sort_within:
-        df = df.repartitionByRange(*((partition_by or []) + sort_within)).sortWithinPartitions(
-            *((partition_by or []) + sort_within)
-        )
-    elif partition_by:
-        df = df.repartition(*partition_by)
+        df = df.sortWithinPartitions(*((partition_by or []) + sort_within))
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
