@@ -102,7 +102,11 @@ def first_failed_rule(s: Settings = DEFAULTS) -> Column:
 
 def clean_sessions(raw: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """Raw records to one valid session per sessionID (17 columns)."""
-    measured = parse_and_measure(latest_versions(raw))
+    return kept_sessions(parse_and_measure(latest_versions(raw)), s)
+
+
+def kept_sessions(measured: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """Measured latest versions that pass every cleaning rule (17 columns)."""
     keep = None
     for _, cond in _rules(s):
         keep = cond if keep is None else keep & cond
@@ -111,7 +115,11 @@ def clean_sessions(raw: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
 
 def quarantined_sessions(raw: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """Latest versions that cleaning rejects, with the first rule each failed."""
-    measured = parse_and_measure(latest_versions(raw))
+    return rejected_sessions(parse_and_measure(latest_versions(raw)), s)
+
+
+def rejected_sessions(measured: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """Measured latest versions that fail a rule, with the first rule failed."""
     return (
         measured.select("sessionID", "record_id", first_failed_rule(s).alias("reason"), F.col("raw_connect").alias("raw_connectionTime"))
         .where(F.col("reason").isNotNull())
@@ -203,6 +211,10 @@ PROCESSED_COLUMNS = (
 
 def processed_sessions(raw: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """The whole session chain: clean, derive features, count per station (37 columns)."""
-    clean = clean_sessions(raw, s)
+    return processed_from_clean(clean_sessions(raw, s), s)
+
+
+def processed_from_clean(clean: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """Features and per-station counts of cleaned sessions (37 columns)."""
     feats = session_features(clean, s).drop("date")
     return station_counts(feats).select(*PROCESSED_COLUMNS)

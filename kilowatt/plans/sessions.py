@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,12 +67,17 @@ def run_session_preprocessing(
     connect time within each partition, and ``<out_dir>/session_quarantine``
     beside it. Both replace earlier output. Returns the written table read back.
     """
-    warn_missing(raw, ops.KEPT_RAW, "raw sessions")
-    processed = ops.processed_sessions(raw, s)
-    warn_missing(processed, REQUIRED_SESSION_COLUMNS, "processed sessions")
-    target = os.path.join(out_dir, "processed_sessions")
-    write_table(processed, target, partition_by=["date"], sort_within=["connectionTime", "sessionID"])
-    write_table(ops.quarantined_sessions(raw, s), os.path.join(out_dir, "session_quarantine"))
+    warn_missing(raw, ops.VERSION_INPUT, "raw sessions")
+    # Both outputs start from the measured latest versions: collapse versions once.
+    measured = ops.parse_and_measure(ops.latest_versions(raw)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        processed = ops.processed_from_clean(ops.kept_sessions(measured, s), s)
+        warn_missing(processed, REQUIRED_SESSION_COLUMNS, "processed sessions")
+        target = os.path.join(out_dir, "processed_sessions")
+        write_table(processed, target, partition_by=["date"], sort_within=["connectionTime", "sessionID"])
+        write_table(ops.rejected_sessions(measured, s), os.path.join(out_dir, "session_quarantine"))
+    finally:
+        measured.unpersist()
     return spark.read.parquet(target).select(*ops.PROCESSED_COLUMNS)
 
 
