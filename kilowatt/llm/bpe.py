@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 #: The split pattern of the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries a worker keeps of each cache before it starts that cache anew.
-CACHE_WORDS = 300_000
-CACHE_STATES = 250_000
+CACHE_WORDS = 150_000
+CACHE_STATES = 200_000
+#: Stands for the token before a piece.
+START = (1 << 31) - 1
 #: Bytes of a piece after which its final tokens are emitted.
 LOOKAHEAD = 4096
 
@@ -43,8 +45,9 @@ class BpeTransducer:
 
     A state is a dict of its known transitions, {byte: (next state, token that
     ends at that byte)}. Under the key -1 it has the boundaries that later
-    bytes may still continue from, oldest first: (token that ends there, trie
-    node of the bytes read since). Node 0 is the root of the trie.
+    bytes may still continue from, oldest first: the token that ends there and
+    the trie node of the bytes read since, packed in one integer. Node 0 is the
+    root of the trie.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -75,7 +78,7 @@ class BpeTransducer:
     def _reset(self) -> None:
         self.states: dict[tuple, dict] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.start = self._state(((-1, 0),))
+        self.start = self._state((START << 32,))
 
     def _state(self, boundaries: tuple) -> dict:
         state = self.states.get(boundaries)
@@ -95,7 +98,7 @@ class BpeTransducer:
 
     def _follows(self, token: int, following: int) -> bool:
         """Whether the two tokens stay apart when their bytes are merged together."""
-        if token < 0:
+        if token == START:
             return True
         known = self.pairs.get((token, following))
         if known is None:
@@ -105,23 +108,24 @@ class BpeTransducer:
 
     def _step(self, state: dict, byte: int) -> tuple[dict, int]:
         live, ends = [], -1
-        for token, node in state[-1]:
-            node = self.children[node].get(byte)
+        for boundary in state[-1]:
+            token = boundary >> 32
+            node = self.children[boundary & 0xFFFFFFFF].get(byte)
             if node is not None:
                 found = self.token_at[node]
                 if ends < 0 <= found and self._follows(token, found):
                     ends = found
                 if self.children[node]:
-                    live.append((token, node))
+                    live.append(token << 32 | node)
         if ends < 0:
             raise ValueError(f"no token ends at byte {byte}")
-        live.append((ends, 0))
+        live.append(ends << 32)
         step = state[byte] = (self._state(tuple(live)), ends)
         return step
 
     def _settled(self, state: dict, ends: list[int]) -> int:
         """The last boundary that all live ones descend from; tokens before it are final."""
-        boundaries = {len(ends) - self.depth[node] for _, node in state[-1]}
+        boundaries = {len(ends) - self.depth[boundary & 0xFFFFFFFF] for boundary in state[-1]}
         while len(boundaries) > 1:
             latest = max(boundaries)
             boundaries.remove(latest)
@@ -194,13 +198,13 @@ class ByteBpe:
             words = self.before_word(text)
             return self.encode_pieces(words[0]) + b"".join(map(self.words.__getitem__, words[1:]))
 
-    def decode_stream(self, chunks: Iterable[bytes]) -> Iterator[str]:
-        """Text of each chunk of ids; a character's bytes wait until it is whole. Bad bytes become U+FFFD."""
-        decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        token_bytes = self.transducer.token_bytes.__getitem__
-        for chunk in chunks:
-            yield decoder.decode(b"".join(map(token_bytes, memoryview(chunk).cast("I"))))
-        yield decoder.decode(b"", True)
+
+def decode_stream(token_bytes: dict[int, bytes], chunks: Iterable[bytes]) -> Iterator[str]:
+    """Text of each chunk of ids; a character's bytes wait until it is whole. Bad bytes become U+FFFD."""
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    for chunk in chunks:
+        yield decoder.decode(b"".join(map(token_bytes.__getitem__, memoryview(chunk).cast("I"))))
+    yield decoder.decode(b"", True)
 
 
 _codecs: dict[tuple[int, str], ByteBpe] = {}
@@ -245,20 +249,20 @@ def encode_texts(
     return docs.select(id_col, text_col).mapInArrow(encode, f"`{id_col}` {kind}, n_tokens long, token_ids binary")
 
 
-def decode_texts(
-    encoded: DataFrame, ranks_path: str, chunk_tokens: int = 65_536, pattern: str = SPLIT_PATTERN
-) -> DataFrame:
+def decode_texts(encoded: DataFrame, ranks_path: str, chunk_tokens: int = 65_536) -> DataFrame:
     """Add ``text``, decoded from ``token_ids`` in chunks of ``chunk_tokens``; null ids give an empty text."""
     ranks_file = _read_ranks(encoded.sparkSession, ranks_path)
     at = encoded.columns.index("token_ids")
     size = 4 * chunk_tokens
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks_file, pattern)
+        token_bytes = {rank: token for token, rank in parse_ranks(ranks_file.value).items()}
         for batch in batches:
             for part in _slices(batch):
                 texts = [
-                    "".join(codec.decode_stream(ids[i : i + size] for i in range(0, len(ids), size))) if ids else ""
+                    "".join(decode_stream(token_bytes, (ids[i : i + size] for i in range(0, len(ids), size))))
+                    if ids
+                    else ""
                     for ids in part.column(at).to_pylist()
                 ]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "text"])

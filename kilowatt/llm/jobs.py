@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatt.llm import bpe
+from kilowatt.llm import bpe, lines, mixing, near_duplicates, quality
 
 #: Rank file, in the folder that the environment variable TOKENIZER_DIR names.
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -27,3 +27,26 @@ def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Components of documents that share four-word shingles to a similarity of 0.8 or more."""
+    return near_duplicates.near_duplicate_groups(read_corpus(spark, base_dir, "documents"), words=4)
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drop lines that ten documents or more share; return counts and the SHA-256 of what stays."""
+    return lines.drop_repeated_lines(read_corpus(spark, base_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that the mix of sources takes of every document."""
+    return mixing.plan_mix(read_corpus(spark, base_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document and whether it is kept."""
+    scored = quality.quality_scores(read_corpus(spark, base_dir, "documents"))
+    return scored.select("doc_id", "quality", (F.col("quality") >= 0.5).alias("kept"))
