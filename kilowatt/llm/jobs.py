@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatt.llm import bpe, lines, mixing, near_duplicates, quality
+from kilowatt.llm import bpe, embedding_duplicates, lines, mixing, near_duplicates, neighbours, pii, quality, toxicity, warc
 
 #: Rank file, in the folder that the environment variable TOKENIZER_DIR names.
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -50,3 +50,41 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document and whether it is kept."""
     scored = quality.quality_scores(read_corpus(spark, base_dir, "documents"))
     return scored.select("doc_id", "quality", (F.col("quality") >= 0.5).alias("kept"))
+
+
+def duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return embedding_duplicates.duplicate_vectors(read_corpus(spark, base_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every 20th one, by inner product."""
+    return neighbours.nearest_neighbours(read_corpus(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out."""
+    docs = read_corpus(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_corpus(spark, base_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = toxicity.toxicity_scores(docs.select("doc_id", "text"), docs.select("doc_id", "text").join(labels, "doc_id"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = pii.find_personal_data(read_corpus(spark, base_dir, "documents").select("doc_id", "text"))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def number(kind):
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = joined(F.filter("spans", lambda s: s.kind != "term"))
+    return found.select("doc_id", *map(number, pii.KINDS), F.sha2(base.cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def derived_archive_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plain-text and metadata records of every archived page."""
+    return warc.derive_records(read_corpus(spark, base_dir, "pages"))

@@ -116,8 +116,10 @@ def drop_repeated_lines(docs: DataFrame, documents: int = 10, least_chars: int =
     known = LineRuns(docs.sparkSession)
     for batch in range(batches):
         known.add(lines.where(F.col("first") & (F.pmod("row_key", F.lit(batches)) == batch)))
+    # Stored first, so that the join can split a line that a third of the documents have, or broadcast a short list.
+    frequent = stored(known.frequent(documents))
     dropped = (
-        lines.join(known.frequent(documents), KEY)
+        lines.join(frequent, KEY)
         .groupBy(F.col("row_key").alias("dropped_key"), F.col("doc_id").alias("dropped_id"))
         .agg(F.collect_set("place").alias("dropped"))
     )
