@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 
 
 def paired_blocks(df: DataFrame, group: str, count: str, row_id: str, block_rows: int) -> DataFrame:
-    """Add ``task``, ``own_block`` and ``same_block``: all rows of a group meet pairwise within the tasks' rows.
+    """Add ``task``: all rows of a group meet pairwise within the tasks' rows.
 
     A group of up to ``block_rows`` rows (column ``count``) is one task. A larger
     one is dealt into k blocks, and each pair of blocks makes a task, which takes
-    k copies of every row; no row is left out. ``same_block`` marks the tasks
-    that hold one block only.
+    k copies of every row; no row is left out.
     """
     blocks = F.ceil(F.col(count) / block_rows).cast("int")
     own = F.pmod(F.xxhash64(row_id, F.lit(7)), blocks).cast("int")
     dealt = df.withColumn("own_block", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     task = F.xxhash64(group, F.least("own_block", "other"), F.greatest("own_block", "other"))
-    return dealt.withColumn("same_block", F.col("own_block") == F.col("other")).withColumn("task", task).drop("other")
+    return dealt.withColumn("task", task).drop("own_block", "other")
 
 
 def runs(batches: Iterable[pa.RecordBatch], key: str = "task") -> Iterator[pa.Table]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kilowatt.llm.blocks import paired_blocks, runs, spanning_links
+from kilowatt.llm.blocks import runs, spanning_links
 from kilowatt.llm.components import connected_components
 from kilowatt.llm.storage import stored
 from kilowatt.llm.vectors import as_matrix, unit, usable_vectors
@@ -25,8 +25,9 @@ CELL_ROWS, MOST_CELLS = 2000, 1000
 #: Sampled vectors for each cell that k-means is fitted on: at most 40,000.
 FIT_ROWS = 40
 #: A vector visits the cells whose centre's cosine is lower than its own centre's by at most this.
-REACH = 0.3
-BLOCK_ROWS = 4096
+REACH = 0.2
+#: Vectors at home, and visitors, that one task compares. Fuller cells make several tasks.
+HOME_ROWS, VISITOR_ROWS = 4096, 8192
 
 
 def spherical_kmeans(x: np.ndarray, cells: int, steps: int = 12) -> np.ndarray:
@@ -42,37 +43,50 @@ def spherical_kmeans(x: np.ndarray, cells: int, steps: int = 12) -> np.ndarray:
     return centres
 
 
+def _deal_out(placed: DataFrame) -> DataFrame:
+    """Tasks in which every vector of a cell, as a visitor, meets every vector at home there."""
+    members = placed.groupBy("cell").agg(
+        F.ceil(F.count_if("at_home") / HOME_ROWS).alias("home_blocks"), F.ceil(F.count("*") / VISITOR_ROWS).alias("visitor_blocks")
+    )
+    rows = placed.join(F.broadcast(members), "cell").where("home_blocks > 0")  # at most MOST_CELLS rows
+
+    def blocks(own: str, other: str, seed: int):
+        return F.pmod(F.xxhash64("rep", F.lit(seed)), own), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+
+    own, all_visitors = blocks("home_blocks", "visitor_blocks", 1)
+    homes = rows.where("at_home").select("*", own.alias("home"), all_visitors.alias("visitor"))
+    own, all_homes = blocks("visitor_blocks", "home_blocks", 2)
+    visitors = rows.withColumn("at_home", F.lit(False)).select("*", own.alias("visitor"), all_homes.alias("home"))
+    return homes.unionByName(visitors).select(F.xxhash64("cell", "home", "visitor").alias("task"), "at_home", "rep", "copies", "vector")
+
+
 def _compare(least: float):
-    """Linked copies of each vector (b: how many), and links (a, b) that span what is linked."""
+    """Linked copies of each visitor (b: how many), and links (a, b) that span what is linked."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in runs(batches):
-            home = run.column("at_home").to_numpy()
-            block = run.column("own_block").to_numpy()
-            alone = run.column("same_block")[0].as_py()
-            ids, copies = run.column("rep").to_numpy(), run.column("copies").to_numpy()
-            x = unit(as_matrix(run.column("vector")))
-            near: dict[int, np.ndarray] = {}
-            counts = np.zeros(len(ids), np.int64)
-            for start in range(0, len(ids), 256):
-                linked = (x[start : start + 256] @ x.T >= least) & (home | home[start : start + 256, None])
-                if not alone:
-                    linked &= block[start : start + 256, None] != block
-                linked[np.arange(len(linked)), np.arange(start, start + len(linked))] = False
-                # Every vector is at home once, so a pair counts where the other one is at home.
-                counts[start : start + 256] = (linked & home) @ copies
-                for row in np.flatnonzero(linked.any(axis=1)):
-                    near[start + int(row)] = np.flatnonzero(linked[row]).astype(np.int32)
-            marked = np.zeros(len(ids), bool)
-
-            def similar(one, rest, near=near, marked=marked):
-                marked[near[one]] = True
-                hit = marked[rest]
-                marked[near[one]] = False
+            order = np.argsort(run.column("at_home").to_numpy(), kind="stable")
+            ids, copies = run.column("rep").to_numpy()[order], run.column("copies").to_numpy()[order]
+            visitors = len(ids) - np.count_nonzero(run.column("at_home").to_numpy())
+            x = unit(as_matrix(run.column("vector")))[order]
+            linked = np.empty((visitors, len(ids) - visitors), bool)
+            for start in range(0, visitors, 512):
+                some = slice(start, min(start + 512, visitors))
+                linked[some] = (x[some] @ x[visitors:].T >= least) & (ids[some, None] != ids[visitors:])
+            # Every vector is at home once, so each visitor counts every other vector once.
+            counts = linked @ copies[visitors:]
+
+            def similar(one, rest, linked=linked, visitors=visitors):
+                hit = np.zeros(len(rest), bool)
+                if one < visitors:
+                    hit[rest >= visitors] = linked[one, rest[rest >= visitors] - visitors]
+                else:
+                    hit[rest < visitors] = linked[rest[rest < visitors], one - visitors]
                 return hit
 
-            links = np.array(spanning_links(np.array(list(near), np.int64), similar), np.int64).reshape(-1, 2)
             some = np.flatnonzero(counts)
+            both = np.concatenate([some, visitors + np.flatnonzero(linked.any(axis=0))])
+            links = np.array(spanning_links(both, similar), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.concatenate([ids[some], ids[links[:, 0]]])),
@@ -121,10 +135,8 @@ def duplicate_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col:
     placed = stored(
         distinct.select("vector", "rep", "copies").mapInArrow(place, "vector array<float>, rep long, copies long, cell long, at_home boolean")
     )
-    members = placed.groupBy("cell").agg(F.count("*").alias("members"))
-    dealt = paired_blocks(placed.join(F.broadcast(members), "cell"), "cell", "members", "rep", BLOCK_ROWS)  # at most MOST_CELLS rows
     found = stored(
-        dealt.select("task", "own_block", "same_block", "at_home", "rep", "copies", "vector")
+        _deal_out(placed)
         .repartition("task")
         .sortWithinPartitions("task")
         .mapInArrow(_compare(least), "a long, b long, is_link boolean")

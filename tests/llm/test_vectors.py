@@ -27,7 +27,8 @@ def table(spark, vectors):
 
 @pytest.mark.parametrize("block", [4096, 20])
 def test_links_equal_the_comparison_of_all_pairs(spark, vectors, monkeypatch, block):
-    monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", block)
+    monkeypatch.setattr(embedding_duplicates, "HOME_ROWS", block)
+    monkeypatch.setattr(embedding_duplicates, "VISITOR_ROWS", 2 * block)
     monkeypatch.setattr(embedding_duplicates, "CELL_ROWS", 60)
     monkeypatch.setattr(embedding_duplicates, "REACH", 0.6)  # 16 dimensions spread wider than an embedding's
     got = {r.vec_id: r for r in embedding_duplicates.duplicate_vectors(table(spark, vectors)).collect()}
