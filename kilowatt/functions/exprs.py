@@ -50,7 +50,7 @@ def flag(cond: Column) -> Column:
 
 
 # Export time text: three-letter weekday, day, English month, year, time, GMT.
-GMT_TEXT_PATTERN = r"^[A-Za-z]{3}, \d{2} (" + "|".join(MONTH_ABBREVIATIONS) + r") \d{4} \d{2}:\d{2}:\d{2} GMT$"
+GMT_TEXT_PATTERN = r"^[A-Za-z]{3}, \d{2} (" + "|".join(MONTH_ABBREVIATIONS) + r") \d{4} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d GMT\z"
 
 
 def gmt_timestamp(c) -> Column:
@@ -110,11 +110,11 @@ def util_bin(u) -> Column:
 def unit_draw(*parts) -> Column:
     """A repeatable uniform draw in [0, 1) from key columns.
 
-    Uses the first 8 hex digits of the MD5 of the '|'-joined keys, so the value
+    Uses the first 13 hex digits (52 bits) of the MD5 of the '|'-joined keys, so the value
     depends only on the keys, never on partitioning or retries.
     """
     text = F.concat_ws("|", *[_col(p).cast("string") for p in parts])
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("double") / F.lit(4294967296.0)
+    return F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("double") / F.lit(2.0**52)
 
 
 def epoch_micros(ntz) -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from kilowatt.config import DEFAULTS, Settings
 from kilowatt.operators import panel as ops
 from kilowatt.operators import quality
-from kilowatt.sources.checks import REQUIRED_PANEL_COLUMNS, warn_missing
+from kilowatt.sources.checks import REQUIRED_PANEL_COLUMNS, warn_absent, warn_missing
 from kilowatt.sources.sinks import work_path, write_table
-from kilowatt.sources.tables import read_grid_info, read_metrics, read_tick_calendar
+from kilowatt.sources.tables import absent_columns, read_grid_info, read_metrics, read_tick_calendar
 
 
 def tick_index(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,6 +68,7 @@ def run_panel_alignment(
 
 def panel_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole telemetry job, written to a fresh folder under the shared folder."""
+    warn_absent(absent_columns(spark, base_dir, "grid_info"), "district table")
     out = work_path(spark, "panel", fresh=True)
     return run_panel_alignment(
         spark, read_metrics(spark, base_dir), read_tick_calendar(spark, base_dir), read_grid_info(spark, base_dir), out

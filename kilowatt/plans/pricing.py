@@ -9,6 +9,7 @@ the default epsilon.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -239,9 +240,15 @@ def decision_log_rows(signal: DataFrame, summary: DataFrame, kpis: DataFrame) ->
 
 
 def decision_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Audit rows for every episode, priced without exploration under the initial policy."""
+    """Audit rows for every episode, priced without exploration under the initial policy.
+
+    They are appended to the decision log in the shared folder as a run of their own.
+    """
     rev, queues, signal = _revenue_and_queues(spark, base_dir)
-    return decision_log_rows(signal, tariffs.pricing_summary(rev), impact.episode_kpis(rev, queues))
+    rows = decision_log_rows(signal, tariffs.pricing_summary(rev), impact.episode_kpis(rev, queues))
+    run = work_path(spark, "decision_log", f"run={uuid.uuid4().hex}")
+    write_table(rows, run)
+    return spark.read.parquet(run)
 
 
 # ---------------------------------------------------------------- episodes and the learning run

@@ -12,7 +12,7 @@ from kilowatt.plans.panel import load_panel
 from kilowatt.plans.sessions import load_processed_sessions
 from kilowatt.sources.checks import missing_column_report
 from kilowatt.sources.sinks import work_path, write_table
-from kilowatt.sources.tables import read_charge_sessions
+from kilowatt.sources.tables import absent_columns, read_charge_sessions
 
 
 def _s(spark, base_dir):
@@ -194,8 +194,13 @@ def zone_and_flag_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def required_column_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Required panel and session columns that are missing (empty when all are present)."""
-    return missing_column_report(spark, _p(spark, base_dir), _s(spark, base_dir))
+    """Required panel and session columns that are missing (empty when all are present).
+
+    A column that the stored input files lack counts as missing from what is made of them.
+    """
+    panel = _p(spark, base_dir).drop(*absent_columns(spark, base_dir, "grid_info"))
+    sessions = _s(spark, base_dir).drop(*absent_columns(spark, base_dir, "charge_sessions"))
+    return missing_column_report(spark, panel, sessions)
 
 
 SESSION_REPORTS = {
@@ -243,7 +248,7 @@ def run_exploratory_reports(sessions: DataFrame, panel: DataFrame, out_dir: str)
         jobs.append(("zone_and_flag_totals", lambda p: reports.zone_and_flag_totals(p, sessions), panel))
         for name, fn, src in jobs:
             path = os.path.join(out_dir, name)
-            write_table(fn(src).coalesce(1), path)
+            write_table(fn(src), path)
             written.append((name, spark.read.parquet(path).count(), path))
     finally:
         sessions.unpersist()

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from kilowatt.config import DEFAULTS, Settings
 from kilowatt.operators import sessions as ops
-from kilowatt.sources.checks import REQUIRED_SESSION_COLUMNS, warn_missing
-from kilowatt.sources.sinks import work_path, write_table
-from kilowatt.sources.tables import read_charge_sessions
+from kilowatt.sources.checks import REQUIRED_SESSION_COLUMNS, warn_absent, warn_missing
+from kilowatt.sources.sinks import dated_layout, work_path, write_table
+from kilowatt.sources.tables import absent_columns, read_charge_sessions
 
 
 def session_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,8 +49,10 @@ def session_cleaning_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def session_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records that cleaning rejects, each with the first rule it failed."""
-    return ops.quarantined_sessions(read_charge_sessions(spark, base_dir))
+    """Records that cleaning rejects, each with the first rule it failed; written to a fresh folder under the shared folder."""
+    path = work_path(spark, "session_quarantine", fresh=True)
+    write_table(ops.quarantined_sessions(read_charge_sessions(spark, base_dir)), path)
+    return spark.read.parquet(path)
 
 
 def load_processed_sessions(spark: SparkSession, base_dir: str, s: Settings = DEFAULTS) -> DataFrame:
@@ -83,16 +85,14 @@ def run_session_preprocessing(
 
 def session_preprocessing(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole session job; output goes to a fresh folder under the shared folder."""
+    warn_absent(absent_columns(spark, base_dir, "charge_sessions"), "raw sessions")
     out_dir = work_path(spark, "session_preprocessing", fresh=True)
     return run_session_preprocessing(spark, read_charge_sessions(spark, base_dir), out_dir)
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str], sort_within: list[str] | None = None) -> None:
-    """Replace only the partitions present in ``df``, rebalanced as in write_table."""
-    out = df.hint("rebalance", *partition_by)
-    if sort_within:
-        out = out.sortWithinPartitions(*(partition_by + sort_within))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    """Replace only the partitions present in ``df``, laid out as in write_table."""
+    dated_layout(df, partition_by, sort_within).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 VERSION_BUCKETS = 64
@@ -135,9 +135,11 @@ def merge_session_delivery(
         processed = spark.read.parquet(processed_path)
         old_dates = processed.join(touched_ids, "sessionID", "left_semi").select("date")
         dates = old_dates.unionByName(new_rows.select("date")).distinct()
+        touched_dates = dates
         kept = processed.join(dates, "date", "left_semi").join(touched_ids, "sessionID", "left_anti").select(*base_cols)
         rows = kept.unionByName(new_rows.select(*base_cols))
     else:
+        touched_dates = None
         rows = new_rows.select(*base_cols)
     recounted = ops.station_counts(rows.drop("date")).select(*ops.PROCESSED_COLUMNS)
     staged = os.path.join(store_dir, "_staged")
@@ -145,10 +147,13 @@ def merge_session_delivery(
     write_table(recounted, os.path.join(staged, "processed"))
     write_table(merged, os.path.join(staged, "versions"))
     merged.unpersist()
+    current = spark.read.parquet(os.path.join(staged, "processed"))
+    # Dates whose last session was dropped or moved get no new rows, so their old ones are replaced by an empty file.
+    emptied = [] if touched_dates is None else touched_dates.join(current.select("date"), "date", "left_anti").collect()
     _dynamic_overwrite(spark.read.parquet(os.path.join(staged, "versions")), versions_path, ["_bucket"])
-    _dynamic_overwrite(
-        spark.read.parquet(os.path.join(staged, "processed")), processed_path, ["date"], ["connectionTime", "sessionID"]
-    )
+    _dynamic_overwrite(current, processed_path, ["date"], ["connectionTime", "sessionID"])
+    for row in emptied:
+        current.drop("date").limit(0).write.mode("overwrite").parquet(os.path.join(processed_path, f"date={row.date}"))
     return spark.read.parquet(processed_path).select(*ops.PROCESSED_COLUMNS)
 
 

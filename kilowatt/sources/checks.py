@@ -31,7 +31,11 @@ def missing_columns(df: DataFrame, required) -> list[str]:
 
 def warn_missing(df: DataFrame, required, dataset: str) -> list[str]:
     """Log a warning naming missing columns; never fails the job."""
-    missing = missing_columns(df, required)
+    return warn_absent(missing_columns(df, required), dataset)
+
+
+def warn_absent(missing: list[str], dataset: str) -> list[str]:
+    """Log a warning that names the columns, if there are any, and return them."""
     if missing:
         log.warning("%s is missing required columns: %s", dataset, ", ".join(missing))
     return missing

@@ -32,6 +32,18 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return os.path.join(base, *parts)
 
 
+def dated_layout(df: DataFrame, partition_by: list[str], sort_within: list[str] | None = None) -> DataFrame:
+    """Rows ready to be written by partition value, a large one spread over several files.
+
+    With ``sort_within`` the files of a partition value hold ranges of these keys
+    that don't overlap, each in order.
+    """
+    if sort_within:
+        keys = partition_by + sort_within
+        return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return df.hint("rebalance", *partition_by)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -42,15 +54,12 @@ def write_table(
 ) -> None:
     """Write a table; with ``overwrite`` the output replaces earlier output at ``path``.
 
-    Rows are rebalanced on the partition columns: adaptive execution splits a
-    partition value that holds a large share of the rows over several tasks
-    and merges small ones, without a sampling pass over the input. With
-    ``sort_within`` each written file is sorted by those keys.
+    With ``partition_by`` the rows are laid out as ``dated_layout`` does.
     """
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    if sort_within:
-        df = df.sortWithinPartitions(*((partition_by or []) + sort_within))
+        df = dated_layout(df, partition_by, sort_within)
+    elif sort_within:
+        df = df.sortWithinPartitions(*sort_within)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

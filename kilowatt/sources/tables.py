@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kilowatt.sources.schemas import METRICS, TABLE_SCHEMAS
@@ -20,11 +21,23 @@ def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Scan one table with a fixed schema; ``fmt`` is parquet or csv (header row)."""
-    reader = spark.read.schema(schema)
+    """Scan one table with a fixed schema; ``fmt`` is parquet or csv (header row).
+
+    Columns are matched by name in both; one that the files lack is NULL.
+    """
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.parquet(path)
+        table = spark.read.option("header", True).csv(path)
+        return table.select(
+            *[(F.col(f"`{f.name}`") if f.name in table.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
+        )
+    return spark.read.schema(schema).parquet(path)
+
+
+def absent_columns(spark: SparkSession, base_dir: str, *names: str) -> list[str]:
+    """Columns that the schemas of the named tables declare and the stored files lack."""
+    return [
+        f.name for name in names for f in TABLE_SCHEMAS[name] if f.name not in spark.read.parquet(table_path(base_dir, name)).columns
+    ]
 
 
 def _named(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
