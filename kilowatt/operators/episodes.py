@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kilowatt.config import DEFAULTS, Settings
 from kilowatt.operators.panel import district_order
+from kilowatt.operators.ranking import with_ranges
 
 
 def with_episodes(panel: DataFrame, episodes: int = DEFAULTS.episodes) -> DataFrame:
@@ -15,44 +16,44 @@ def with_episodes(panel: DataFrame, episodes: int = DEFAULTS.episodes) -> DataFr
     With N rows and size = floor(N / episodes), row r gets ceil(r / size); rows
     past episodes x size get NULL.
 
-    Rows are counted per tick (a small aggregate) and running offsets give each
-    tick its range of positions. A tick whose whole range falls in one episode
-    takes it through a broadcast join on the tick table, with no shuffle of
-    the panel. Only the rows of ticks that straddle an episode boundary (at
-    most ``episodes`` ticks, one row per district each) are ranked within
-    their tick, and their ranks are broadcast back.
+    Rows are counted per tick (a small aggregate), which tells in which ticks
+    an episode starts: ``episodes`` + 1 at most. Only their rows are ranked, by
+    ranges of districts. That gives the first row of every episode, and each
+    panel row takes its episode by comparison with these, without a shuffle.
     """
-    ts = "timestamp"
+    ts, place = "timestamp", ["timestamp", "gridID", "timestamp_idx"]
     counts = panel.groupBy(ts).agg(F.count(F.lit(1)).alias("_n"))
     # One row per tick: the running offsets are taken over the tick counts.
     before = Window.orderBy(F.col(ts).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     ticks = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    total = counts.agg(F.sum("_n").alias("n")).select("n").scalar()
-    size = F.floor(total / F.lit(episodes))
-    limit = size * episodes
-
-    def episode_of(pos):
-        return F.when((size > 0) & (pos <= limit), F.ceil(pos / size).cast("int"))
-
-    first, last = F.col("_offset") + 1, F.col("_offset") + F.col("_n")
-    ticks = ticks.select(
-        ts, "_offset",
-        F.when(
-            (size > 0) & (last <= limit) & (episode_of(first) == episode_of(last)), episode_of(first)
-        ).alias("_whole"),
-        ((size > 0) & (first <= limit) & ~((last <= limit) & (episode_of(first) == episode_of(last)))).alias("_split"),
+    size = F.floor(counts.agg(F.sum("_n").alias("n")).select("n").scalar() / F.lit(episodes))
+
+    def starts(position):
+        """Episodes that start at or before a position; the rows left over count as one more."""
+        return F.when(size > 0, F.least(F.ceil(position / size), F.lit(episodes + 1))).otherwise(0)
+
+    starting = ticks.where(starts(F.col("_offset") + F.col("_n")) > starts(F.col("_offset"))).select(F.col(ts).alias("_tick"), "_offset")
+    rows = with_ranges(panel.select(*place).join(F.broadcast(starting), F.col(ts).eqNullSafe(F.col("_tick"))), "gridID", "_range")
+    earlier = Window.partitionBy("_tick").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("_tick", "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col("_tick").alias("_of_tick"), F.col("_range").alias("_of_range"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier")
     )
-    # The tick table has one row per tick, so the joins below are broadcast.
-    joined = panel.join(F.broadcast(ticks), panel[ts].eqNullSafe(ticks[ts]), "left").drop(ticks[ts])
-    within = Window.partitionBy(ts).orderBy(F.col("gridID"), F.col("timestamp_idx"))
-    split_ticks = ticks.where(F.col("_split")).select(ts)
-    straddling = panel.select(ts, "gridID", "timestamp_idx").join(
-        F.broadcast(split_ticks), panel[ts].eqNullSafe(split_ticks[ts]), "left_semi"
+    within = Window.partitionBy("_tick", "_range").orderBy("gridID", "timestamp_idx")
+    position = F.col("_offset") + F.col("_earlier") + F.col("_rank")
+    first_rows = (
+        rows.withColumn("_rank", F.row_number().over(within))
+        .join(F.broadcast(ranges), F.col("_tick").eqNullSafe(F.col("_of_tick")) & (F.col("_range") == F.col("_of_range")))
+        .where(starts(position) > starts(position - 1))
+        .agg(F.collect_list(F.struct(*place)).alias("rows"))
+        .select("rows")
+        .scalar()
+    )
+    episode = F.size(F.filter("_first_rows", lambda first: first <= F.struct(*place)))
+    return (
+        panel.withColumn("_first_rows", first_rows)
+        .withColumn("episode", F.when(episode.between(1, episodes), episode))
+        .drop("_first_rows")
     )
-    ranks = straddling.withColumn("_rank", F.row_number().over(within)).drop(ts)
-    tagged = joined.join(F.broadcast(ranks), ["gridID", "timestamp_idx"], "left")
-    episode = F.when(F.col("_split"), episode_of(F.col("_offset") + F.col("_rank"))).otherwise(F.col("_whole"))
-    return tagged.withColumn("episode", episode).select(*panel.columns, "episode")
 
 
 def standin_predictions(panel: DataFrame, s: Settings = DEFAULTS) -> DataFrame:

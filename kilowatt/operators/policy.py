@@ -7,10 +7,10 @@ The sequential update q <- q + alpha (r - q), applied to the rewards of a
 
 A reward's weight only needs the number of rewards after it, so the sum
 splits into blocks: per (pair, episode, gridID) block (at most 24 hourly
-rows) the rows are weighted within the block; per (pair, episode) the blocks
-are offset by the rows of later districts; per pair the episodes are offset
-by the rows of later episodes. Every window is bounded (hours, districts,
-episodes), so a pair that receives a third of all rewards never lands in one
+rows) the rows are weighted within the block; blocks are offset by the rows of
+later districts in their range of districts, and ranges by the rows of later
+ranges and episodes. Every window is bounded (hours, a range's districts,
+ranges), so a pair that receives a third of all rewards never lands in one
 task, and the final sum is a plain grouped aggregate.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatt.config import DEFAULTS
+from kilowatt.operators.ranking import with_ranges
 
 
 def update_policy(policy: DataFrame, rewards: DataFrame, alpha: float = DEFAULTS.alpha) -> DataFrame:
@@ -37,16 +38,17 @@ def update_policy(policy: DataFrame, rewards: DataFrame, alpha: float = DEFAULTS
         F.sum(F.pow(F.lit(w), F.col("_c") - F.col("_k")) * F.col("reward")).alias("_s"),
         F.count(F.lit(1)).alias("_c"),
     )
-    later_grids = Window.partitionBy(*pair, "episode").orderBy("gridID").rowsBetween(1, Window.unboundedFollowing)
+    blocks = with_ranges(blocks, "gridID", "_range")
+    span = pair + ["episode", "_range"]
+    later_grids = Window.partitionBy(*span).orderBy("gridID").rowsBetween(1, Window.unboundedFollowing)
     blocks = blocks.withColumn("_after_grid", F.coalesce(F.sum("_c").over(later_grids), F.lit(0)))
 
-    episodes = blocks.groupBy(*pair, "episode").agg(F.sum("_c").alias("_ce"))
-    later_eps = Window.partitionBy(*pair).orderBy("episode").rowsBetween(1, Window.unboundedFollowing)
-    episodes = episodes.withColumn("_after_ep", F.coalesce(F.sum("_ce").over(later_eps), F.lit(0)))
+    spans = blocks.groupBy(*span).agg(F.sum("_c").alias("_cs"))
+    later_spans = Window.partitionBy(*pair).orderBy("episode", "_range").rowsBetween(1, Window.unboundedFollowing)
+    spans = spans.select(*span, F.coalesce(F.sum("_cs").over(later_spans), F.lit(0)).alias("_after_span"))
 
-    weighted = blocks.join(episodes.select(*pair, "episode", "_after_ep"), pair + ["episode"])
-    folded = weighted.groupBy(*pair).agg(
-        F.sum(F.pow(F.lit(w), F.col("_after_grid") + F.col("_after_ep")) * F.col("_s")).alias("_sum"),
+    folded = blocks.join(spans, span).groupBy(*pair).agg(
+        F.sum(F.pow(F.lit(w), F.col("_after_grid") + F.col("_after_span")) * F.col("_s")).alias("_sum"),
         F.sum("_c").alias("_m"),
     )
     out = policy.join(folded, pair, "left")

@@ -28,3 +28,15 @@ def global_row_number(
     within = Window.partitionBy(coarse).orderBy(*order)
     numbered = df.join(offsets, df[coarse].eqNullSafe(offsets[coarse]), "left").drop(offsets[coarse])
     return numbered.withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("long")).drop("_offset")
+
+
+def with_ranges(df: DataFrame, column: str, name: str, ranges: int = 200) -> DataFrame:
+    """Add ``name``: which of about ``ranges`` equally full ranges of ``column`` a row falls in.
+
+    Ranges follow the column's order, NULL first, and rows with equal values
+    share one, so that ranks can be taken per range and offset by the ranges
+    before it, however many values there are.
+    """
+    cuts = df.agg(F.percentile_approx(column, [i / ranges for i in range(1, ranges)]).alias("cuts")).select("cuts").scalar()
+    found = F.coalesce(F.size(F.filter("_cuts", lambda cut: cut < F.col(column))), F.lit(0))
+    return df.withColumn("_cuts", cuts).withColumn(name, found).drop("_cuts")

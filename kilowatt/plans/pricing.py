@@ -311,35 +311,47 @@ def run_pricing_episode(
     return kpis.select(*impact.EPISODE_KPI_COLUMNS)
 
 
-def _prepare(spark, run_dir, panel, sessions, s):
+def _prepare(spark, run_dir, panel, sessions, s, predictions=None, hourly_revenue=None):
     """Demand signal, episode queues and hourly revenue, computed once and stored."""
     paths = {n: os.path.join(run_dir, "inputs", n) for n in ("signal", "queues", "hourly_revenue")}
     if not path_exists(spark, os.path.join(paths["hourly_revenue"], "_SUCCESS")):
         # The episode cut, the signal and the queues all read the panel: compute it once.
         shared_dir(spark)
         with_eps = ep.with_episodes(panel.checkpoint(), s.episodes).checkpoint()
-        scored = ep.standin_predictions(with_eps, s)
-        write_table(ep.demand_signal(ep.complete_features(scored), s), paths["signal"], partition_by=["episode"])
+        if predictions is None:
+            scored = ep.complete_features(ep.standin_predictions(with_eps, s))
+        else:
+            key = ["gridID", "timestamp"]
+            scored = with_eps.join(predictions.select(*key, "predicted_util", "congestion_prob", "discount_prob"), key)
+        write_table(ep.demand_signal(scored, s), paths["signal"], partition_by=["episode"])
         write_table(ep.episode_queues(with_eps), paths["queues"])
-        write_table(hourly_mean_revenue(sessions), paths["hourly_revenue"])
+        if hourly_revenue is None:
+            hourly_revenue = hourly_mean_revenue(sessions)
+        write_table(hourly_revenue.select("hour", "predicted_revenue"), paths["hourly_revenue"])
     return {n: spark.read.parquet(p) for n, p in paths.items()}
 
 
 def run_tariff_learning(
     spark: SparkSession,
     panel: DataFrame,
-    sessions: DataFrame,
+    sessions: DataFrame | None,
     run_dir: str,
     saved_policy: DataFrame | None = None,
     epsilon: float = DEFAULTS.epsilon,
     seed: int = DEFAULTS.seed,
     s: Settings = DEFAULTS,
+    predictions: DataFrame | None = None,
+    hourly_revenue: DataFrame | None = None,
 ) -> DataFrame:
     """The whole pricing run, resumable: episodes 1..n in order, each priced with the
     policy left by the one before. A stopped run restarts after its last completed
     episode. Returns the final policy (35 rows), also written to ``run_dir/final_policy``.
+
+    ``predictions`` and ``hourly_revenue`` take the tables that the trained demand
+    and revenue models leave; without them, trailing utilisation and the
+    sessions' hourly means stand in. ``sessions`` serves only the latter.
     """
-    inputs = _prepare(spark, run_dir, panel, sessions, s)
+    inputs = _prepare(spark, run_dir, panel, sessions, s, predictions, hourly_revenue)
     policy = saved_policy if saved_policy is not None else tariffs.initial_policy(spark, s)
     for k in range(1, s.episodes + 1):
         done = _episode_dir(run_dir, "policy", k)

@@ -1,6 +1,9 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from kilowatt.config import DEFAULTS
 from kilowatt.plans import panel, pricing, sessions
 
 
@@ -31,3 +34,20 @@ def test_resumed_run_equals_uninterrupted(spark, data_dir, tmp_path, monkeypatch
     assert sorted(r["episode"] for r in history.collect()) == list(range(1, 16))
     log = pricing.read_decision_log(spark, str(tmp_path / "resumed"))
     assert log.count() == 45
+
+
+def test_run_prices_from_given_predictions_and_revenue(spark, data_dir, tmp_path):
+    base = f"{data_dir}/sf0.001"
+    cells = panel.load_panel(spark, base)
+    # Made-up model output: every district is forecast to be nearly full, and every hour earns 10.
+    predictions = cells.where("timestamp is not null").select(
+        "gridID", "timestamp", F.lit(0.95).alias("predicted_util"), F.lit(1.0).alias("congestion_prob"), F.lit(0.0).alias("discount_prob")
+    )
+    hourly = spark.range(24).select(F.col("id").cast("int").alias("hour"), F.lit(10.0).alias("predicted_revenue"))
+    settings = replace(DEFAULTS, episodes=2)
+    run = str(tmp_path / "run")
+    pricing.run_tariff_learning(spark, cells, None, run, epsilon=0.0, s=settings, predictions=predictions, hourly_revenue=hourly)
+    signal = spark.read.parquet(f"{run}/inputs/signal")
+    assert {tuple(r) for r in signal.select("pricing_recommendation", F.round("mean_predicted_util", 6)).distinct().collect()} == {("surge", 0.95)}
+    assert spark.read.parquet(f"{run}/inputs/hourly_revenue").exceptAll(hourly).count() == 0
+    assert pricing.read_history(spark, run).count() == 2

@@ -86,6 +86,15 @@ def test_episodes_leave_remainder_out(spark):
     assert few == 0
 
 
+def test_episodes_cut_ticks_of_many_districts(spark):
+    # Two ticks of 3,000 districts each, numbered with gaps: every boundary lies inside a tick.
+    panel = spark.range(6000).select(
+        (F.col("id") % 2).cast("int").alias("timestamp_idx"), (F.floor(F.col("id") / 2) * 977).alias("gridID")
+    ).withColumn("timestamp", F.timestamp_seconds(F.col("timestamp_idx") * 300).cast("timestamp_ntz"))
+    got = episodes.with_episodes(panel, 7).orderBy("timestamp", "gridID").collect()
+    assert [r["episode"] for r in got] == [i // 857 + 1 if i < 5999 else None for i in range(6000)]
+
+
 def test_history_keeps_last_fifty(spark):
     hist = spark.createDataFrame(
         [(e, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0) for e in range(1, 61)],
