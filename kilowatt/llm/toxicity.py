@@ -96,43 +96,46 @@ def find_matches(text: str | None, insults: dict[str, float]) -> list[tuple[str,
     return found
 
 
-def _learn_insults(labelled: DataFrame) -> dict[str, float]:
-    """Word beginnings that labelled texts show to be toxic, with the share of their contexts that are.
+def _contexts(texts: DataFrame, stems: dict[str, int] | None = None) -> DataFrame:
+    """(stem, contexts): in how many different contexts the texts have a stem; only of ``stems``, if given.
 
-    A context is a stem with the words on both sides, so copies of a text count
-    once. A stem must be in so many toxic contexts that chance would hardly put
-    any stem there.
+    A context is the words on both sides of a word's first place in a text, so
+    copies of a text count once.
     """
 
-    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
-                batch = whole.slice(start, 500)
                 found = set()
-                for text, toxic in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                for text in whole.slice(start, 500).column(0).to_pylist():
                     words = _words((text or "").lower())
-                    first = {word: at for at, word in reversed(list(enumerate(words)))}
+                    first = dict(zip(reversed(words), range(len(words) - 1, -1, -1), strict=True))
                     for word, at in first.items():
-                        around = crc32(" ".join(words[max(0, at - 1) : at] + words[at + 1 : at + 2]).encode())
-                        found.update((stem, around, toxic) for stem in _stems(word))
+                        own = _stems(word) if stems is None else [stem for stem in _stems(word) if stem in stems]
+                        if own:
+                            around = crc32(" ".join(words[max(0, at - 1) : at] + words[at + 1 : at + 2]).encode())
+                            found.update((stem, around) for stem in own)
                 if found:
-                    columns = zip(*found, strict=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, kind) for c, kind in zip(columns, (pa.string(), pa.int64(), pa.int32()), strict=True)],
-                        names=["stem", "around", "toxic"],
-                    )
-
-    seen = labelled.select("text", "toxic").mapInArrow(contexts, "stem string, around long, toxic int")
-    counts = seen.groupBy("stem").agg(
-        F.approx_count_distinct(F.when(F.col("toxic") == 1, F.col("around")), 0.02).alias("bad"),
-        F.approx_count_distinct(F.when(F.col("toxic") == 0, F.col("around")), 0.02).alias("fine"),
-    )
+                    held, around = zip(*found, strict=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(around, pa.int64())], names=["stem", "around"])
+
+    return texts.mapInArrow(find, "stem string, around long").distinct().groupBy("stem").agg(F.count("*").alias("contexts"))
+
+
+def _learn_insults(labelled: DataFrame) -> dict[str, float]:
+    """Word beginnings that labelled texts show to be toxic, with the share of their contexts that are.
+
+    A stem must be in so many toxic contexts that chance would hardly put any
+    stem there. The other texts are searched only for the stems that are.
+    """
     texts, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic or toxic == texts:
         return {}
     least = max(3, round(np.log(1e-6) / np.log(toxic / texts) / 1.5))
-    rows = counts.where((F.col("bad") >= least) & (F.col("bad") >= 9 * F.col("fine"))).collect()
-    return {row.stem: (row.bad + 0.5) / (row.bad + row.fine + 1) for row in rows}
+    frequent = _contexts(labelled.where("toxic = 1").select("text")).where(F.col("contexts") >= least)
+    bad = {row.stem: row.contexts for row in frequent.collect()}  # stems of a bounded sample
+    fine = {row.stem: row.contexts for row in _contexts(labelled.where("toxic = 0").select("text"), bad).collect()}
+    return {stem: (n + 0.5) / (n + fine.get(stem, 0) + 1) for stem, n in bad.items() if n >= 9 * fine.get(stem, 0)}
 
 
 def toxicity_scores(docs: DataFrame, labelled: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
