@@ -41,10 +41,12 @@ class TreeParams:
     row_sample: float = 0.8
     feature_sample: float = 0.8
     seed: int = 42
+    leaf_rows: int = 1
 
 
 DEMAND_TREES = TreeParams(trees=300, depth=6)
-REVENUE_TREES = TreeParams(trees=200, depth=5)
+# Session revenue has rare large values, which small leaves would fit one by one.
+REVENUE_TREES = TreeParams(trees=200, depth=5, leaf_rows=400)
 
 
 def complete_rows(df: DataFrame, features, target: str) -> DataFrame:
@@ -66,7 +68,7 @@ def gbt_pipeline(features, target: str, p: TreeParams) -> Pipeline:
     gbt = GBTRegressor(
         featuresCol="features", labelCol=target, predictionCol="prediction", maxIter=p.trees, stepSize=p.learning_rate,
         maxDepth=p.depth, subsamplingRate=p.row_sample, featureSubsetStrategy=str(p.feature_sample), seed=p.seed,
-        checkpointInterval=10, maxBins=64,
+        minInstancesPerNode=p.leaf_rows, checkpointInterval=10, maxBins=64,
     )
     return Pipeline(stages=[assembler, gbt])
 
