@@ -38,7 +38,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near duplicates, and all others."""
-    others = near_duplicate_groups(docs).where("not kept").select("doc_id")
+    others = stored(near_duplicate_groups(docs).where("not kept").select("doc_id"))
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -223,9 +223,10 @@ def near_duplicate_groups(
         dealt.repartition("task").sortWithinPartitions("task").mapInArrow(_compare_signatures(percent / 100 - MARGIN), "a long, b long")
     )
 
-    # Whole shingle sets of the texts in loose groups.
+    # Whole shingle sets of the texts in loose groups. Stored first, so that Spark knows the
+    # groups' size when it plans the join, and shuffles all texts only if they are many.
     sizes = loose.groupBy("component").agg(F.count("*").alias("members"))
-    groups = loose.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("group"), "members")
+    groups = stored(loose.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("group"), "members"))
     sets = _shingles(texts.join(groups, "doc_id").select(F.col("doc_id").alias("rep"), "group", "members", "text"), words)
     dealt = paired_blocks(sets, "group", "members", "rep", BLOCK_ROWS // 4).select("task", "rep", "shingles")
     components = connected_components(
