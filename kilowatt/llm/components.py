@@ -13,12 +13,13 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
 
     ``links`` has each link once, as (high, low). The large star moves the
     neighbours above a node, the small star those below it. The smallest
-    neighbour is a map-side combined minimum joined back on the node, so the
-    links of a hub are never gathered in one task.
+    neighbour is a map-side combined minimum, stored before it is joined back on
+    the node: the join then has shuffles of its own, or none if the minima are
+    few, and adaptive execution can split a hub's links over several tasks.
     """
     down = links.select(F.col("high").alias("node"), F.col("low").alias("near"))
     both = down.unionAll(links.select(F.col("low").alias("node"), F.col("high").alias("near"))) if large else down
-    least = both.groupBy("node").agg(F.min("near").alias("least")).select("node", F.least("least", "node").alias("least"))
+    least = stored(both.groupBy("node").agg(F.min("near").alias("least")).select("node", F.least("least", "node").alias("least")))
     moved = both.join(least, "node")
     if large:
         moved = moved.where("near > node").select(F.col("near").alias("high"), F.col("least").alias("low"))
@@ -45,4 +46,4 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
                 links.select("low", "low").distinct()
             )
         digest = now
-        links = stored(_star(_star(links, large=True), large=False))
+        links = stored(_star(stored(_star(links, large=True)), large=False))
