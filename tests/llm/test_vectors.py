@@ -30,7 +30,6 @@ def test_links_equal_the_comparison_of_all_pairs(spark, vectors, monkeypatch, bl
     monkeypatch.setattr(embedding_duplicates, "HOME_ROWS", block)
     monkeypatch.setattr(embedding_duplicates, "VISITOR_ROWS", 2 * block)
     monkeypatch.setattr(embedding_duplicates, "CELL_ROWS", 60)
-    monkeypatch.setattr(embedding_duplicates, "REACH", 0.6)  # 16 dimensions spread wider than an embedding's
     got = {r.vec_id: r for r in embedding_duplicates.duplicate_vectors(table(spark, vectors)).collect()}
     x = vectors / np.linalg.norm(vectors, axis=1)[:, None]
     linked = x @ x.T >= 0.9
@@ -45,6 +44,15 @@ def test_links_equal_the_comparison_of_all_pairs(spark, vectors, monkeypatch, bl
     assert len(got) == len(vectors) + len(ODD) - 1
 
 
+def test_links_across_a_cell_border_are_found(spark, monkeypatch):
+    """Cells around 0 and 90 degrees; the vectors at 33 and 58 degrees have a cosine of 0.906."""
+    at = lambda *degrees: np.array([[np.cos(np.radians(d)), np.sin(np.radians(d))] for d in degrees])
+    monkeypatch.setattr(embedding_duplicates, "CELL_ROWS", 2)
+    monkeypatch.setattr(embedding_duplicates, "spherical_kmeans", lambda x, cells: at(0, 90))
+    got = {r.vec_id: r for r in embedding_duplicates.duplicate_vectors(table(spark, at(33, 58, 180, 270))).collect()}
+    assert [(got[i].n_links, got[i].component_id, got[i].kept) for i in (0, 3, 6, 9)] == [(1, 0, True), (1, 0, False), (0, 6, True), (0, 9, True)]
+
+
 def test_neighbours_are_nearly_those_of_a_full_search(spark, vectors):
     out = neighbours.nearest_neighbours(table(spark, vectors), F.col("vec_id") % 5 == 0, neighbours=10).collect()
     found = {}
