@@ -1,10 +1,10 @@
 """Personal data: identifiers found by pattern, and the terms that give them away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are protected
-entities. A term that stands near an entity in several documents tells about it;
-how much is the pointwise mutual information between the two over the corpus,
-as a share of the entity's own information. Terms beyond the disclosure
-threshold are replaced as well.
+entities. A term that shares documents with an entity tells about it; how much
+is the pointwise mutual information between the two over the corpus, as a share
+of the entity's own information. Terms beyond the disclosure threshold are
+replaced as well.
 """
 
 from __future__ import annotations
@@ -19,10 +19,8 @@ from pyspark.sql import functions as F
 from kilowatt.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone")
-#: Words on each side of an entity that can tell about it.
-NEAR_WORDS = 5
-#: Documents in which a term must stand near the same entity.
-LEAST_DOCUMENTS = 3
+#: Documents added to each term's own, with entities as frequent as in the corpus, so that few documents prove less than many.
+SMOOTHING = 1.0
 #: Share of an entity's information that a term may disclose.
 MOST_DISCLOSED = 0.8
 
@@ -66,38 +64,38 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _near_terms(text: str, spans: list[tuple[str, int, int]]) -> set[tuple[str, str]]:
-    """(entity, term) of the words close to each identifier."""
-    found = set()
-    for kind, start, end in spans:
-        entity = f"{kind}:{text[start:end].lower()}"
-        found.add((entity, ""))  # counts the entity itself
-        before = [m[0] for m in _terms(text[max(0, start - 40 * NEAR_WORDS) : start])][-NEAR_WORDS:]
-        after = [m[0] for m in _terms(text[end : end + 40 * NEAR_WORDS])][:NEAR_WORDS]
-        found.update((entity, term.lower()) for term in before + after)
-    return found
+def _terms_beside(text: str, spans: list[tuple[str, int, int]]) -> set[tuple[str, str]]:
+    """(entity, term) for each identifier and each word of the text outside the identifiers."""
+    entities = {f"{kind}:{text[start:end].lower()}" for kind, start, end in spans}
+    parts, free = [], 0
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        parts.append(text[free:start])
+        free = max(free, end)
+    terms = {m[0] for m in _terms(" ".join([*parts, text[free:]]).lower())}
+    return {(entity, term) for entity in entities for term in ("", *terms)}  # "" counts the entity itself
 
 
-def revealing_terms(docs: DataFrame, most_disclosed: float = MOST_DISCLOSED, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+def revealing_terms(docs: DataFrame, most_disclosed: float = MOST_DISCLOSED, smoothing: float = SMOOTHING) -> DataFrame:
     """Terms (lower case) that disclose more than ``most_disclosed`` of an entity's information.
 
     With N documents, n(t) that hold the term, n(e) that hold the entity and n(te)
-    that hold them side by side, the term discloses
-    log(N n(te) / (n(t) n(e))) / log(N / n(e)). All documents are counted.
+    that hold both, the entity's chance is p(e) = n(e) / N, and beside the term
+    p(e|t) = (n(te) + s p(e)) / (n(t) + s), where s is ``smoothing``. The term
+    discloses log(p(e|t) / p(e)) / log(1 / p(e)). All documents, entities and
+    terms are counted, however rare.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for text in batch.column(0).to_pylist():
-                if text and (spans := identifiers(text)):
-                    found += _near_terms(text, spans)
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)], names=["entity", "term"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                found = []
+                for text in whole.slice(start, 500).column(0).to_pylist():
+                    if text and (spans := identifiers(text)):
+                        found += _terms_beside(text, spans)
+                yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)], names=["entity", "term"])
 
     texts = docs.select("text").where("text is not null")
-    near = stored(
-        texts.mapInArrow(pairs, "entity string, term string").groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= least_documents)
-    )
+    near = stored(texts.mapInArrow(pairs, "entity string, term string").groupBy("entity", "term").agg(F.count("*").alias("both")))
     entities = near.where("term = ''").select("entity", F.col("both").alias("with_entity"))
     near = near.where("term != ''")
     candidates = stored(near.select("term").distinct())
@@ -118,10 +116,10 @@ def revealing_terms(docs: DataFrame, most_disclosed: float = MOST_DISCLOSED, lea
         .agg(F.sum("documents").alias("with_term"))
     )
     everything = float(texts.count())
-    told = F.log(everything * F.col("both") / (F.col("with_term") * F.col("with_entity"))) / F.log(everything / F.col("with_entity"))
-    return stored(
-        near.join(counted, "term").join(entities, "entity").where((F.col("with_entity") < everything) & (told > most_disclosed)).select("term").distinct()
-    )
+    chance = F.col("with_entity") / everything
+    beside = (F.col("both") + smoothing * chance) / (F.col("with_term") + smoothing)
+    told = F.when(chance < 1, 1 - F.log(beside) / F.log(chance))
+    return stored(near.join(counted, "term").join(entities, "entity").where(told > most_disclosed).select("term").distinct())
 
 
 def find_personal_data(docs: DataFrame, **disclosure) -> DataFrame:

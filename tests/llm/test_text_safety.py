@@ -47,6 +47,14 @@ def test_terms_that_reveal_an_entity_are_replaced(spark):
     assert pii.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_a_name_far_from_a_rare_entity_is_replaced(spark):
+    """A made-up name in the one document that has a made-up address, many words before it."""
+    common = "the report with the figures of the year and all that was said about them before the end"
+    rows = [(i, common) for i in range(300)] + [(300, f"Zorblatt {common} jo@mail.example")]
+    out = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 299").collect()
+    assert {r.doc_id: r.clean_text for r in out} == {299: common, 300: f"[TERM] {common} [EMAIL]"}
+
+
 def test_insults_are_learned_and_weighed_by_clause(spark):
     """Made-up words stand for insults; their endings vary, and a fifth of the texts is held out."""
     random.seed(7)
