@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowatt.llm import bpe, embedding_duplicates, lines, mixing, near_duplicates, neighbours, pii, quality, toxicity, warc
+from kilowatt.llm import bpe, embedding_duplicates, lines, mixing, near_duplicates, neighbours, packing, pii, quality, spelling, toxicity, warc, whitening
 
-#: Rank file, in the folder that the environment variable TOKENIZER_DIR names.
+#: Rank files, in the folder that the environment variable TOKENIZER_DIR names: for many languages, and mainly for English.
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+PACKING_RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: One in so many different words of a document loses a letter before variants are grouped.
+TYPO_EVERY = 199
 
 
 def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -88,3 +91,20 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def derived_archive_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Plain-text and metadata records of every archived page."""
     return warc.derive_records(read_corpus(spark, base_dir, "pages"))
+
+
+def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of all documents, some with a letter left out, and the common words that they are variants of."""
+    return spelling.spelling_variants(read_corpus(spark, base_dir, "documents"), typo_every=TYPO_EVERY)
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding along the four leading principal components, scaled to unit variance."""
+    return whitening.whiten(read_corpus(spark, base_dir, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 1,024 tokens, with a checksum of its ids."""
+    ranks_path = os.path.join(os.environ["TOKENIZER_DIR"], PACKING_RANKS_FILE)
+    pieces = packing.pack_sequences(read_corpus(spark, base_dir, "documents"), ranks_path)
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
