@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatt.config import DEFAULTS, Settings
@@ -13,7 +13,7 @@ from kilowatt.operators.ranking import with_ranges
 def with_episodes(panel: DataFrame, episodes: int = DEFAULTS.episodes) -> DataFrame:
     """Add ``episode``: rows in (timestamp, gridID) order cut into ``episodes`` equal batches.
 
-    With N rows and size = floor(N / episodes), row r gets ceil(r / size); rows
+    Rows without a timestamp come last. With N rows and size = floor(N / episodes), row r gets ceil(r / size); rows
     past episodes x size get NULL.
 
     Rows are counted per tick (a small aggregate), which tells in which ticks
@@ -22,9 +22,10 @@ def with_episodes(panel: DataFrame, episodes: int = DEFAULTS.episodes) -> DataFr
     panel row takes its episode by comparison with these, without a shuffle.
     """
     ts, place = "timestamp", ["timestamp", "gridID", "timestamp_idx"]
+    position_key = F.struct(F.col(ts).isNull().alias("undated"), *place)
     counts = panel.groupBy(ts).agg(F.count(F.lit(1)).alias("_n"))
     # One row per tick: the running offsets are taken over the tick counts.
-    before = Window.orderBy(F.col(ts).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(F.col(ts).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     ticks = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     size = F.floor(counts.agg(F.sum("_n").alias("n")).select("n").scalar() / F.lit(episodes))
 
@@ -44,11 +45,11 @@ def with_episodes(panel: DataFrame, episodes: int = DEFAULTS.episodes) -> DataFr
         rows.withColumn("_rank", F.row_number().over(within))
         .join(F.broadcast(ranges), F.col("_tick").eqNullSafe(F.col("_of_tick")) & (F.col("_range") == F.col("_of_range")))
         .where(starts(position) > starts(position - 1))
-        .agg(F.collect_list(F.struct(*place)).alias("rows"))
+        .agg(F.collect_list(position_key).alias("rows"))
         .select("rows")
         .scalar()
     )
-    episode = F.size(F.filter("_first_rows", lambda first: first <= F.struct(*place)))
+    episode = F.size(F.filter("_first_rows", lambda first: first <= position_key))
     return (
         panel.withColumn("_first_rows", first_rows)
         .withColumn("episode", F.when(episode.between(1, episodes), episode))
@@ -81,11 +82,12 @@ def complete_features(df: DataFrame) -> DataFrame:
     )
 
 
-def demand_signal(scored: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+def demand_signal(scored: DataFrame, s: Settings = DEFAULTS, *also: Column) -> DataFrame:
     """Per (episode, gridID, hour): prediction summary, flags, volume, district facts, zone.
 
     ``scored`` holds panel rows with episode, predicted_util, congestion_prob
     and discount_prob; rows without an episode or prediction are left out.
+    ``also`` are further aggregates of these rows.
     """
     rows = scored.where(F.col("episode").isNotNull() & F.col("predicted_util").isNotNull())
     sig = rows.groupBy("episode", "gridID", "hour").agg(
@@ -98,6 +100,7 @@ def demand_signal(scored: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
         F.max("CBD").alias("is_CBD"),
         F.max("dynamic_pricing").alias("has_dynamic_pricing"),
         F.max("count").alias("total_chargers"),
+        *also,
     )
     rec = (
         F.when(F.col("discount_prob") > 0.6, "discount")

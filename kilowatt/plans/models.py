@@ -74,16 +74,18 @@ def demand_forecast_time_holdout(spark: SparkSession, base_dir: str) -> DataFram
     return spark.createDataFrame(result, out.schema)
 
 
-def demand_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every complete panel row scored and flagged; predictions are written."""
-    panel = load_panel(spark, base_dir)
-    model = _demand_model(spark, base_dir)
+def predicted_utilization(panel: DataFrame, model) -> DataFrame:
+    """Every complete panel row scored by the utilisation model and flagged."""
     rows = M.complete_rows(panel, M.DEMAND_FEATURES, M.DEMAND_TARGET)
-    out = M.scored_flags(model.transform(rows)).select(
+    return M.scored_flags(model.transform(rows)).select(
         "gridID", "timestamp", "charger_util_rate", "predicted_util", "congestion_prob", "discount_prob"
     )
+
+
+def demand_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every complete panel row scored and flagged; predictions are written."""
     path = work_path(spark, "predictions", "demand", fresh=True)
-    write_table(out, path)
+    write_table(predicted_utilization(load_panel(spark, base_dir), _demand_model(spark, base_dir)), path)
     return spark.read.parquet(path)
 
 
@@ -132,13 +134,32 @@ def revenue_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(result, out.schema)
 
 
+def revenue_by_hour(sessions: DataFrame, model) -> DataFrame:
+    """Mean predicted revenue of scored sessions per connect hour."""
+    return model.transform(sessions).groupBy("hour").agg(
+        F.avg("prediction").alias("predicted_revenue"), F.count(F.lit(1)).alias("sessions")
+    )
+
+
 def hourly_predicted_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean predicted session revenue per connect hour, stored as the pricing revenue table."""
     split, feats = revenue_split(load_processed_sessions(spark, base_dir))
-    model = _revenue_model(spark, base_dir, split, feats)
-    out = model.transform(split).groupBy("hour").agg(
-        F.avg("prediction").alias("predicted_revenue"), F.count(F.lit(1)).alias("sessions")
-    )
     path = work_path(spark, "hourly_revenue", fresh=True)
-    write_table(out.coalesce(1), path)
+    write_table(revenue_by_hour(split, _revenue_model(spark, base_dir, split, feats)).coalesce(1), path)
     return spark.read.parquet(path)
+
+
+def model_signals(spark: SparkSession, base_dir: str, panel: DataFrame, sessions: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Predictions and hourly revenue of both trained models, stored under ``out_dir`` for a pricing run.
+
+    Models are fitted on first use and then loaded. ``panel`` and ``sessions`` are the tables made from ``base_dir``.
+    """
+    demand = _demand_model(spark, base_dir, demand_split(panel))
+    split, feats = revenue_split(sessions)
+    tables = {
+        "predictions": predicted_utilization(panel, demand),
+        "hourly_revenue": revenue_by_hour(split, _revenue_model(spark, base_dir, split, feats)).coalesce(1),
+    }
+    for name, table in tables.items():
+        write_table(table, os.path.join(out_dir, name))
+    return tuple(spark.read.parquet(os.path.join(out_dir, name)) for name in tables)

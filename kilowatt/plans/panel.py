@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatt.config import DEFAULTS, Settings
+from kilowatt.operators import capacity
 from kilowatt.operators import panel as ops
 from kilowatt.operators import quality
 from kilowatt.sources.checks import REQUIRED_PANEL_COLUMNS, warn_absent, warn_missing
-from kilowatt.sources.sinks import work_path, write_table
+from kilowatt.sources.schemas import METRICS
+from kilowatt.sources.sinks import shared_dir, work_path, write_table
 from kilowatt.sources.tables import absent_columns, read_grid_info, read_metrics, read_tick_calendar
 
 
@@ -75,6 +77,28 @@ def panel_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def read_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """Cells of a metric matrix stored as CSV: a row per tick, and after the tick a column per district.
+
+    The header names the districts, so their columns may stand in any order. Every
+    column of every row gives a cell; text that isn't a number is NULL.
+    """
+    wide = spark.read.option("header", True).csv(path)
+    tick, *districts = wide.columns
+    numbers = wide.select(F.col(f"`{tick}`").try_cast("int").alias("tick"), *[F.col(f"`{c}`").try_cast("double").alias(c) for c in districts])
+    return ops.unpivot_metric(numbers)
+
+
+def run_panel_from_matrices(
+    spark: SparkSession, matrices: dict[str, str], calendar: DataFrame, grids: DataFrame, out_path: str, s: Settings = DEFAULTS
+) -> DataFrame:
+    """Build and write the panel from one CSV matrix per metric (metric name to path).
+
+    The occupancy matrix decides which rows exist, its empty cells included.
+    """
+    return run_panel_alignment(spark, {m: read_matrix(spark, matrices[m]) for m in METRICS}, calendar, grids, out_path, s)
+
+
 def append_to_panel(
     spark: SparkSession,
     panel_path: str,
@@ -120,3 +144,9 @@ def panel_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def metric_table_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per telemetry table: rows, repeats, empty values, unknown districts and ticks."""
     return quality.metric_quality(read_metrics(spark, base_dir), read_tick_calendar(spark, base_dir), read_grid_info(spark, base_dir))
+
+
+def nearest_spare_capacity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every congested district and tick, the nearest district with free chargers at that moment."""
+    shared_dir(spark)
+    return capacity.nearest_spare_capacity(load_panel(spark, base_dir), read_grid_info(spark, base_dir))

@@ -323,7 +323,8 @@ def _prepare(spark, run_dir, panel, sessions, s, predictions=None, hourly_revenu
         else:
             key = ["gridID", "timestamp"]
             scored = with_eps.join(predictions.select(*key, "predicted_util", "congestion_prob", "discount_prob"), key)
-        write_table(ep.demand_signal(scored, s), paths["signal"], partition_by=["episode"])
+        signal = ep.demand_signal(scored, s, F.avg("charger_util_rate").alias("mean_actual_util"))
+        write_table(signal, paths["signal"], partition_by=["episode"])
         write_table(ep.episode_queues(with_eps), paths["queues"])
         if hourly_revenue is None:
             hourly_revenue = hourly_mean_revenue(sessions)
@@ -365,6 +366,24 @@ def run_tariff_learning(
     return spark.read.parquet(final)
 
 
+def read_decisions(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The stored tariff decisions of all episodes of a run, with their revenues."""
+    return spark.read.parquet(os.path.join(run_dir, "decisions"))
+
+
+def priced_signals(spark: SparkSession, run_dir: str, s: Settings = DEFAULTS) -> DataFrame:
+    """A run's decisions beside the unrounded signals that they were made from and the utilisation that came about."""
+    key = ["episode", "gridID", "hour"]
+    inputs = {n: spark.read.parquet(os.path.join(run_dir, "inputs", n)) for n in ("signal", "hourly_revenue")}
+    decided = read_decisions(spark, run_dir).select(*key, "util_bin", "pricing_action", "bandit_tariff_kwh", "rule_tariff_kwh")
+    signal = inputs["signal"].select(*key, "mean_predicted_util", "mean_actual_util", "total_volume")
+    return signal.join(decided, key).join(inputs["hourly_revenue"], "hour", "left").select(
+        *key, "mean_predicted_util", "mean_actual_util", "total_volume",
+        F.coalesce("predicted_revenue", F.lit(s.baseline_revenue)).alias("predicted_revenue"),
+        "util_bin", "pricing_action", "bandit_tariff_kwh", "rule_tariff_kwh",
+    )
+
+
 def read_history(spark: SparkSession, run_dir: str) -> DataFrame:
     """The stored KPI rows of a run, one per completed episode."""
     return spark.read.parquet(os.path.join(run_dir, "history")).select(*impact.EPISODE_KPI_COLUMNS)

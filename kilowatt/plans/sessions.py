@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from kilowatt.config import DEFAULTS, Settings
 from kilowatt.operators import sessions as ops
+from kilowatt.operators import stations, versions
 from kilowatt.sources.checks import REQUIRED_SESSION_COLUMNS, warn_absent, warn_missing
 from kilowatt.sources.sinks import dated_layout, work_path, write_table
-from kilowatt.sources.tables import absent_columns, read_charge_sessions
+from kilowatt.sources.tables import absent_columns, read_charge_sessions, read_session_deliveries
 
 
 def session_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,6 +44,16 @@ def station_daily_density(spark: SparkSession, base_dir: str) -> DataFrame:
     return counted.select("sessionID", "stationID", "date", "daily_sessions", "occupancy_density")
 
 
+def station_load_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Connected and charging time, energy and the most cars at once, per station and clock hour."""
+    return stations.load_curve(ops.clean_sessions(read_charge_sessions(spark, base_dir)))
+
+
+def session_version_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivery of records: repeats, superseded versions and corrections that changed a cleaning verdict."""
+    return versions.delivery_report(read_session_deliveries(spark, base_dir), read_charge_sessions(spark, base_dir))
+
+
 def session_cleaning_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows left after each cleaning rule, in order."""
     return ops.cleaning_funnel(read_charge_sessions(spark, base_dir))

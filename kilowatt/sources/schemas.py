@@ -59,6 +59,9 @@ CHARGE_SESSIONS = StructType(
     ]
 )
 
+# Delivery log of the session export, one row per delivered record line.
+SESSION_DELIVERIES = StructType([_l("line_id"), _l("delivery_id"), _s("record_id")])
+
 # District dimension.
 GRID_INFO = StructType(
     [
@@ -85,6 +88,7 @@ METRICS = ("occupancy", "price", "duration", "volume")
 
 TABLE_SCHEMAS = {
     "charge_sessions": CHARGE_SESSIONS,
+    "session_deliveries": SESSION_DELIVERIES,
     "grid_info": GRID_INFO,
     "grid_occupancy": METRIC_CELLS,
     "grid_price": METRIC_CELLS,

@@ -23,12 +23,13 @@ def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Scan one table with a fixed schema; ``fmt`` is parquet or csv (header row).
 
-    Columns are matched by name in both; one that the files lack is NULL.
+    Columns are matched by name in both; one that the files lack is NULL, and so
+    is CSV text that isn't a value of its column's type.
     """
     if fmt == "csv":
         table = spark.read.option("header", True).csv(path)
         return table.select(
-            *[(F.col(f"`{f.name}`") if f.name in table.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]
+            *[(F.col(f"`{f.name}`") if f.name in table.columns else F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema]
         )
     return spark.read.schema(schema).parquet(path)
 
@@ -48,6 +49,10 @@ def read_charge_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return _named(spark, base_dir, "charge_sessions")
 
 
+def read_session_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _named(spark, base_dir, "session_deliveries")
+
+
 def read_grid_info(spark: SparkSession, base_dir: str) -> DataFrame:
     return _named(spark, base_dir, "grid_info")
 

@@ -40,7 +40,7 @@ def duckdb_views(base_dir):
     import duckdb
 
     con = duckdb.connect()
-    for t in ("charge_sessions", "grid_info", "grid_occupancy", "grid_price", "grid_duration", "grid_volume", "tick_calendar"):
+    for t in ("charge_sessions", "session_deliveries", "grid_info", "grid_occupancy", "grid_price", "grid_duration", "grid_volume", "tick_calendar"):
         con.execute(f"create view {t} as select * from read_parquet('{base_dir}/{t}.parquet')")
     return con
 

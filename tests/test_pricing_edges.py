@@ -122,7 +122,7 @@ def test_episodes_equal_plain_row_numbers(spark, data_dir, scale):
     panel = load_panel(spark, f"{data_dir}/{scale}").select("timestamp_idx", "gridID", "timestamp").persist()
     n = panel.count()
     size = n // 15
-    w = Window.orderBy(F.col("timestamp").asc_nulls_first(), "gridID", "timestamp_idx")
+    w = Window.orderBy(F.col("timestamp").asc_nulls_last(), "gridID", "timestamp_idx")
     plain = panel.withColumn("r", F.row_number().over(w)).select(
         "timestamp_idx", "gridID", F.when(F.col("r") <= size * 15, F.ceil(F.col("r") / size).cast("int")).alias("episode")
     )

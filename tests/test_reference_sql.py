@@ -2,12 +2,12 @@
 
 import pytest
 
-from kilowatt.plans import panel, pricing, reports, sessions
+from kilowatt.plans import panel, planning, pricing, reports, sessions
 from kilowatt.plans.reference_sql import reference_queries
 from tests.conftest import assert_frames_match, duckdb_views
 
 JOBS = {}
-for module in (sessions, panel, reports, pricing):
+for module in (sessions, panel, reports, pricing, planning):
     for name in reference_queries():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)

@@ -1,5 +1,4 @@
 import os
-import shutil
 
 from pyspark.sql import functions as F
 
@@ -22,6 +21,12 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
     assert (row.tick, row.grid, row.value) == (7, 102, 1.5)
 
 
+def test_csv_text_of_another_type_is_null(spark, tmp_path):
+    (tmp_path / "cells.csv").write_text("tick,grid,value\n7,102,n/a\nlate,102,2.5\n,x,\n")
+    rows = read_table(spark, str(tmp_path / "cells.csv"), TABLE_SCHEMAS["grid_price"], "csv").collect()
+    assert sorted(map(tuple, rows), key=str) == [(7, 102, None), (None, 102, 2.5), (None, None, None)]
+
+
 def test_corrections_that_empty_a_date_equal_a_rebuild(spark, data_dir, tmp_path):
     """Made-up corrections drop the only session of one date and move that of another."""
     base = os.path.join(data_dir, "sf0.001")
@@ -62,7 +67,10 @@ def test_files_of_a_date_do_not_overlap(spark, data_dir, tmp_path):
 
 def test_columns_that_files_lack_are_reported(spark, data_dir, tmp_path):
     base = tmp_path / "tables"
-    shutil.copytree(os.path.join(data_dir, "sf0.001"), base, ignore=shutil.ignore_patterns("grid_info*", "charge_sessions*"))
+    base.mkdir()
+    for table in TABLE_SCHEMAS.keys() - {"grid_info", "charge_sessions"}:
+        # The folder is made anew, since a copy would keep the mode of a read-only one.
+        spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{table}.parquet")).write.parquet(str(base / f"{table}.parquet"))
     for table, column in (("grid_info", "CBD"), ("charge_sessions", "kWhDelivered")):
         spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{table}.parquet")).drop(column).write.parquet(str(base / f"{table}.parquet"))
     found = {(r.dataset, r.column_name) for r in reports.required_column_check(spark, str(base)).collect()}
