@@ -76,6 +76,8 @@ class BpeTransducer:
         self.token_at[node] = rank
 
     def _reset(self) -> None:
+        for state in getattr(self, "states", {}).values():
+            state.clear()  # states refer to each other, which would keep them in memory
         self.states: dict[tuple, dict] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.start = self._state((START << 32,))
@@ -181,6 +183,11 @@ class ByteBpe:
         self.before_word = re.compile(r" (?=\S)").split
         self.words = _SpacedWords(self)
 
+    def forget(self) -> None:
+        """Free what was kept of earlier texts."""
+        self.words.clear()
+        self.transducer._reset()
+
     def encode_pieces(self, text: str) -> bytes:
         """Each match of the split pattern on its own, without the word cache."""
         return b"".join(self.transducer.encode(piece.encode()) for piece in self.pieces(text))
@@ -211,7 +218,7 @@ _codecs: dict[tuple[int, str], ByteBpe] = {}
 
 
 def _codec(ranks_file, pattern: str) -> ByteBpe:
-    """The worker's codec for a broadcast rank file; tasks of one worker share its caches."""
+    """The worker's codec for a broadcast rank file; tasks of one worker share its tables."""
     content = ranks_file.value
     key = (hash(content), pattern)
     if key not in _codecs:
@@ -244,6 +251,7 @@ def encode_texts(
                 ids = [codec.encode(text) if text else b"" for text in part.column(1).to_pylist()]
                 counts = pa.array([len(x) // 4 for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column(0), counts, pa.array(ids, pa.binary())], names=[id_col, "n_tokens", "token_ids"])
+        codec.forget()  # Spark keeps the worker, whose memory later tasks of other kinds need
 
     kind = docs.select(F.col(id_col)).schema[0].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(encode, f"`{id_col}` {kind}, n_tokens long, token_ids binary")
