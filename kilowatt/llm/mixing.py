@@ -20,7 +20,6 @@ from kilowatt.llm.storage import stored
 SLICE_ROWS = 20_000
 #: Words are runs of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -119,9 +118,10 @@ def plan_mix(
 def mix_sources(docs: DataFrame, **how) -> DataFrame:
     """The mixed corpus: a row for each copy that ``plan_mix`` takes, with the columns of ``docs``.
 
-    The one document of a source at which its budget ends comes with its first words only.
+    Texts stay whole. The one document of a source at which its budget ends is
+    taken if that brings the source nearer to its target, and else left out.
     """
     planned = plan_mix(docs, **how)
-    begun = F.concat_ws("", F.slice(F.split("text", WORD_END), F.lit(1), F.col("part").cast("int")))
-    copies = planned.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("passes")))).where("copy < passes or part > 0")
-    return copies.withColumn("text", F.when(F.col("copy") < F.col("passes"), F.col("text")).otherwise(begun)).select(*docs.columns)
+    copies = F.col("passes") + F.when((F.col("part") > 0) & (2 * F.col("part") >= F.col("size")), 1).otherwise(0)
+    taken = planned.withColumn("copies", copies).where("copies > 0")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)

@@ -44,7 +44,11 @@ def test_each_source_meets_its_target(spark, monkeypatch, slice_rows):
         assert taken[source] == round(target[source])
     mixed = mixing.mix_sources(docs)
     assert mixed.columns == docs.columns
-    assert sum(len((r.text or "").split()) for r in mixed.collect()) == sum(taken.values())
+    texts, got = {r[0]: r[2] for r in rows}, defaultdict(int)
+    for r in mixed.collect():
+        assert r.text == texts[r.doc_id]
+        got[r.source] += len((r.text or "").split())
+    assert all(abs(got[source] - taken[source]) <= 20 for source in expected)  # half of the longest text
 
 
 def test_repeated_rows_and_empty_tables(spark):
