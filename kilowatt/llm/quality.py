@@ -101,14 +101,14 @@ def _classes(voted: np.ndarray, share: np.ndarray, chance: np.ndarray) -> np.nda
     return odds / odds.sum(axis=0)
 
 
-def _fit(features: np.ndarray, labels: np.ndarray, steps: int = 200) -> np.ndarray:
-    """Weights and intercept of a logistic scorer with soft labels, by accelerated gradient descent."""
+def _fit(features: np.ndarray, labels: np.ndarray, copies: np.ndarray, steps: int = 200) -> np.ndarray:
+    """Weights and intercept of a logistic scorer with soft labels, by accelerated gradient descent; a row counts ``copies`` times."""
     x = np.hstack([features, np.ones((len(features), 1), np.float32)])
-    labels = labels.astype(np.float32)
+    labels, part = labels.astype(np.float32), (copies / copies.sum()).astype(np.float32)
     rate = np.float32(4 / (x * x).sum(axis=1).max())
     weights = ahead = np.zeros(x.shape[1], np.float32)
     for step in range(steps):
-        slope = x.T @ (1 / (1 + np.exp(-(x @ ahead))) - labels) / len(x) + np.float32(1e-5) * ahead
+        slope = x.T @ (part * (1 / (1 + np.exp(-(x @ ahead))) - labels)) + np.float32(1e-5) * ahead
         moved = ahead - rate * slope
         ahead, weights = moved + np.float32(step / (step + 3)) * (moved - weights), moved
     return weights
@@ -129,7 +129,7 @@ def quality_scores(docs: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
 
     The heuristics' patterns are counted over all documents. The linear scorer
     is fitted on a random sample of about ``fit_rows`` of them, drawn by a hash
-    of the text. Null, empty and blank texts are bad: 0. Needs a column text;
+    of the text; copies of a text count as often as they occur. Null, empty and blank texts are bad: 0. Needs a column text;
     a column quality is replaced.
     """
     docs = docs.drop("quality")
@@ -149,12 +149,14 @@ def quality_scores(docs: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
 
     share = fit_rows / counts.sum()
     draw = F.xxhash64("text", F.lit(3)) / 2.0**64 + 0.5
-    sample = docs.select("text").where(draw < share).mapInArrow(measure, "measured binary").collect()
+    drawn = docs.select("text").where(draw < share).mapInArrow(measure, "measured binary")
+    # All copies of a text are drawn together: they come as one row with their number.
+    sample = drawn.groupBy("measured").agg(F.count("*").alias("copies")).collect()
     if not sample:
-        sample = docs.select("text").limit(1).mapInArrow(measure, "measured binary").collect()
+        sample = docs.select("text").limit(1).mapInArrow(measure, "measured binary").withColumn("copies", F.lit(1)).collect()
     voted = np.array([np.frombuffer(row.measured[:VOTERS], np.uint8) for row in sample])
     labels = _classes(_one_hot(voted), share_of, chance)[0]
-    weights = _fit(np.array([np.frombuffer(row.measured[VOTERS:], np.float32) for row in sample]), labels)
+    weights = _fit(np.array([np.frombuffer(row.measured[VOTERS:], np.float32) for row in sample]), labels, np.array([row.copies for row in sample], float))
 
     names = docs.columns
     text_at = names.index("text")
