@@ -21,11 +21,6 @@ from kilowatt.llm.quality import quality_scores
 from kilowatt.llm.storage import stored
 
 
-def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of ``docs`` after a change of text, with n_chars counted anew."""
-    return docs.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
-
-
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
     return quality_scores(docs).where("quality >= 0.5").select(*docs.columns)
@@ -33,18 +28,23 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them share."""
-    return _with_length(drop_repeated_lines(docs), docs.columns)
+    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and all others."""
-    others = stored(near_duplicate_groups(docs).where("not kept").select("doc_id"))
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, and all others.
+
+    Rows are told apart by a number of their own, since ids may be null or repeated.
+    """
+    numbered = stored(docs.withColumn("row_number", F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(numbered.select(F.col("row_number").alias("doc_id"), "text"))
+    others = stored(groups.where("not kept").select(F.col("doc_id").alias("row_number")))
+    return numbered.join(others, "row_number", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources meet their target weights."""
-    return _with_length(mix_sources(docs), docs.columns)
+    return mix_sources(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
