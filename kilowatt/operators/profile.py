@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from kilowatt.operators.tallies import tally_statistics, value_tallies
+
 # Session measures summarised by the numeric profile.
 PROFILED_SESSION_COLUMNS = (
     "kWhDelivered", "session_duration_hr", "charging_duration_hr", "idle_time_hr",
@@ -19,32 +21,23 @@ CATEGORICAL_SESSION_COLUMNS = ("paymentRequired", "timezone", "clusterID")
 def numeric_profile(df: DataFrame, columns=PROFILED_SESSION_COLUMNS) -> DataFrame:
     """Count, mean, sample stddev, min, exact quartiles (linear interpolation), max per column.
 
-    Columns are unpivoted to (column_name, v) so one grouped aggregate serves
-    them all; exact ``percentile`` holds a counter per distinct value.
+    Columns are unpivoted to (column_name, v), so that one count of values serves them all.
     """
     long = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in columns])).alias("p")
     ).select("p.column_name", "p.v")
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    agg = long.groupBy("column_name").agg(
-        F.count("v").alias("count"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("stddev"),
-        F.min("v").alias("min"),
-        F.percentile("v", probs).alias("_q"),
-        F.max("v").alias("max"),
-    )
+    agg = tally_statistics(value_tallies(long, "column_name", "v"), "column_name", "v")
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     out = names.join(agg, "column_name", "left")
     return out.select(
         "column_name",
         F.coalesce("count", F.lit(0)).cast("long").alias("count"),
         "mean",
-        F.when(F.col("count") >= 2, F.col("stddev")).alias("stddev"),
+        "stddev",
         "min",
-        F.col("_q")[0].alias("p25"),
-        F.col("_q")[1].alias("p50"),
-        F.col("_q")[2].alias("p75"),
+        F.col("quantiles")[0].alias("p25"),
+        F.col("quantiles")[1].alias("p50"),
+        F.col("quantiles")[2].alias("p75"),
         "max",
     )
 

@@ -15,6 +15,7 @@ from kilowatt.config import DAY_ABBREVIATIONS, DAY_NAMES, DEFAULTS, Settings
 from kilowatt.functions.exprs import clip, day_order, safe_div
 from kilowatt.functions.histogram import equal_width_histogram
 from kilowatt.operators.ranking import global_row_number
+from kilowatt.operators.tallies import tally_statistics, value_tallies
 
 
 # ---------------------------------------------------------------- sessions
@@ -274,36 +275,19 @@ def _demand_period(hour):
 
 def period_volatility(panel: DataFrame) -> DataFrame:
     """Box-plot statistics of utilisation in three fixed periods of the day."""
-    vals = panel.select(_demand_period(F.col("hour")).alias("period"), F.col("charger_util_rate").alias("v")).where(
-        F.col("period").isNotNull() & F.col("v").isNotNull()
+    periods = panel.select(_demand_period(F.col("hour")).alias("period"), F.col("charger_util_rate").alias("v")).where("period is not null")
+    tallies = value_tallies(periods, "period", "v")
+    q = F.col("quantiles")
+    box = tally_statistics(tallies, "period", "v").select(
+        "period", F.col("count").alias("cells"), "mean", "stddev", q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3"), (q[2] - q[0]).alias("iqr")
     )
-    box = vals.groupBy("period").agg(
-        F.count(F.lit(1)).alias("cells"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("stddev"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    ).select(
-        "period", "cells", "mean", "stddev",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
-    fences = box.select(
-        "period",
-        (F.col("q1") - 1.5 * F.col("iqr")).alias("_lo"),
-        (F.col("q3") + 1.5 * F.col("iqr")).alias("_hi"),
-    )
-    # At most three fence rows: the join is broadcast.
-    tails = vals.join(F.broadcast(fences), "period").groupBy("period").agg(
-        F.min(F.when(F.col("v") >= F.col("_lo"), F.col("v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("v") <= F.col("_hi"), F.col("v"))).alias("upper_whisker"),
-    )
-    out = box.join(tails, "period")
-    outliers = vals.join(F.broadcast(out.select("period", "lower_whisker", "upper_whisker")), "period").groupBy("period").agg(
-        F.count_if((F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker"))).alias("outliers")
-    )
-    return out.join(outliers, "period").select(
-        "period", "cells", "mean", "stddev", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
-        F.col("outliers").cast("long"),
+    v, low, high = F.col("v"), F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr")
+    # A value outside the fences lies beyond the whiskers, and no other does.
+    tails = tallies.join(box.select("period", "q1", "q3", "iqr"), "period").groupBy("period").agg(
+        F.min(F.when(v >= low, v)).alias("lower_whisker"), F.max(F.when(v <= high, v)).alias("upper_whisker"),
+        F.sum(F.when((v < low) | (v > high), F.col("n")).otherwise(0)).alias("outliers"),
     )
+    return box.join(tails, "period")
 
 
 def queue_by_hour(panel: DataFrame) -> DataFrame:

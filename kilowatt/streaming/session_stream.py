@@ -1,136 +1,36 @@
 """Cleaning session records as a stream.
 
 Records arrive in file order, so late records and corrected versions come
-after earlier ones. Cleaning rules are per record, so each record is
-measured and judged as it arrives. Keyed state per sessionID
-(``applyInPandasWithState``) keeps the winning version: latest modifiedAt,
-ties by greatest record_id. When a session's winner changes, one change row
-is emitted with the new version and where the previous one counted.
-
-A ``foreachBatch`` sink writes each micro-batch's changes and station-hour
-count deltas to a folder named by batch id, replacing that folder, so a
+after earlier ones. Cleaning rules are per record, so each record is measured
+and judged as it arrives. A streaming aggregate keeps the chosen version of every
+session in Spark's state store: latest modifiedAt, ties by greatest record_id.
+
+A ``foreachBatch`` sink writes the chosen versions of the sessions that a
+micro-batch touched to a folder named by batch id, replacing that folder, so a
 batch replayed after a failure is written once. The current sessions and
-counts are views over those folders. The query restarts from its checkpoint.
+station-hour counts are views over those folders. The query restarts from its
+checkpoint.
 """
 
 from __future__ import annotations
 
 import os
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from kilowatt.config import DEFAULTS, Settings
-from kilowatt.functions.exprs import epoch_micros, gmt_timestamp
+from kilowatt.functions.exprs import gmt_timestamp
 from kilowatt.operators import sessions as ops
 from kilowatt.sources.schemas import CHARGE_SESSIONS
 
-def _epoch():
-    return F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-
-
-STATE = StructType(
-    [
-        StructField("mod", LongType()),
-        StructField("record_id", StringType()),
-        StructField("kept", BooleanType()),
-        StructField("station", StringType()),
-        StructField("slot", LongType()),
-    ]
-)
-
-CHANGES = StructType(
-    [
-        StructField("sessionID", StringType()),
-        StructField("record", StringType()),
-        StructField("kept", BooleanType()),
-        StructField("station", StringType()),
-        StructField("slot", LongType()),
-        StructField("prev_kept", BooleanType()),
-        StructField("prev_station", StringType()),
-        StructField("prev_slot", LongType()),
-    ]
-)
-
-
-def _later(mod, rid, best_mod, best_rid) -> bool:
-    """Version order: a NULL modifiedAt is earliest; ties go to the greater record_id."""
-    a = -(2**62) if mod is None or pd.isna(mod) else int(mod)
-    b = -(2**62) if best_mod is None or pd.isna(best_mod) else int(best_mod)
-    return (a, rid) > (b, best_rid)
-
-
-def _keep_latest(key, batches, state):
-    """Per sessionID: replace the stored winner when a later version arrives; emit the change."""
-    if state.exists:
-        best = state.get
-        best_mod, best_rid, best_kept, best_station, best_slot = best
-        had = True
-    else:
-        best_mod = best_rid = best_station = best_slot = None
-        best_kept = False
-        had = False
-    prev = (best_kept, best_station, best_slot)
-    winner = None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if winner is None and not had or _later(row.mod_us, row.record_id, best_mod, best_rid):
-                best_mod, best_rid = row.mod_us, row.record_id
-                winner = row
-                had = True
-    if winner is None:
-        return
-    mod = None if pd.isna(winner.mod_us) else int(winner.mod_us)
-    slot = None if pd.isna(winner.slot_us) else int(winner.slot_us)
-    station = None if pd.isna(winner.stationID) else winner.stationID
-    state.update((mod, winner.record_id, bool(winner.is_kept), station, slot))
-    yield pd.DataFrame(
-        {
-            "sessionID": [key[0]],
-            "record": [winner.record_json],
-            "kept": [bool(winner.is_kept)],
-            "station": [station],
-            "slot": [slot],
-            "prev_kept": [bool(prev[0]) if prev[0] is not None else False],
-            "prev_station": [prev[1]],
-            "prev_slot": [prev[2]],
-        }
-    )
-
 
-# The state function runs in Python workers; ship it by value so executors
-# need only pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def judged_records(records: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
-    """Per record: version order key, cleaning verdict, station-hour slot and the cleaned row as JSON."""
-    measured = ops.parse_and_measure(records)
-    slot = ops.hour_slot(F.col("connectionTime"))
-    return measured.select(
-        "sessionID",
-        "record_id",
-        epoch_micros(gmt_timestamp("modifiedAt")).alias("mod_us"),
-        ops.first_failed_rule(s).isNull().alias("is_kept"),
-        "stationID",
-        epoch_micros(slot).alias("slot_us"),
-        F.to_json(F.struct(*ops.CLEAN_COLUMNS)).alias("record_json"),
-    )
-
-
-def _clean_schema(spark: SparkSession) -> StructType:
-    empty = spark.createDataFrame([], CHARGE_SESSIONS)
-    return ops.clean_sessions(empty).schema
-
-
-def _slot(col):
-    """Back from UTC epoch microseconds to a zone-less timestamp."""
-    return F.timestamp_add("MICROSECOND", col, _epoch())
+def chosen_versions(records: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """Per session, the measured version that cleaning chooses and whether it is kept. Works on streams too."""
+    order = F.struct(gmt_timestamp("modifiedAt").alias("modified"), F.col("record_id"))
+    judged = ops.parse_and_measure(records).select("*", ops.first_failed_rule(s).isNull().alias("kept"))
+    values = [c for c in ("kept", *ops.CLEAN_COLUMNS) if c != "sessionID"]
+    return judged.groupBy("sessionID").agg(F.max_by(F.struct(*values), order).alias("v")).select("sessionID", "v.*")
 
 
 def run_session_stream(
@@ -142,25 +42,12 @@ def run_session_stream(
     from the checkpoint and reads only new files.
     """
     stream = spark.readStream.schema(CHARGE_SESSIONS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    changes = judged_records(stream, s).groupBy("sessionID").applyInPandasWithState(
-        _keep_latest, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    schema = _clean_schema(spark)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.select("kept", F.from_json("record", schema).alias("r")).select("kept", "r.*")
-        parsed.write.mode("overwrite").parquet(os.path.join(root, "changes", f"batch_id={batch_id}"))
-        plus = batch.where(F.col("kept") & F.col("station").isNotNull()).select(
-            F.col("station").alias("stationID"), _slot(F.col("slot")).alias("hour_slot"), F.lit(1).alias("delta")
-        )
-        minus = batch.where(F.col("prev_kept") & F.col("prev_station").isNotNull()).select(
-            F.col("prev_station").alias("stationID"), _slot(F.col("prev_slot")).alias("hour_slot"), F.lit(-1).alias("delta")
-        )
-        deltas = plus.unionByName(minus).groupBy("stationID", "hour_slot").agg(F.sum("delta").alias("delta"))
-        deltas.write.mode("overwrite").parquet(os.path.join(root, "slot_deltas", f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(root, "changes", f"batch_id={batch_id}"))
 
     query = (
-        changes.writeStream.outputMode("update").foreachBatch(sink)
+        chosen_versions(stream, s).writeStream.outputMode("update").foreachBatch(sink)
         .option("checkpointLocation", os.path.join(root, "checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -180,7 +67,7 @@ def current_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_station_hours(spark: SparkSession, root: str) -> DataFrame:
-    """Sessions per (stationID, hour_slot) from the summed deltas, and the congestion flag."""
-    deltas = spark.read.parquet(os.path.join(root, "slot_deltas"))
-    counts = deltas.groupBy("stationID", "hour_slot").agg(F.sum("delta").cast("long").alias("sessions"))
-    return counts.where(F.col("sessions") > 0).withColumn("isCongested", (F.col("sessions") > 1).cast("int"))
+    """Current sessions that start per (stationID, hour_slot), and the congestion flag."""
+    placed = current_sessions(spark, root).where(F.col("stationID").isNotNull())
+    counts = placed.groupBy("stationID", ops.hour_slot(F.col("connectionTime")).alias("hour_slot")).agg(F.count("*").alias("sessions"))
+    return counts.withColumn("isCongested", (F.col("sessions") > 1).cast("int"))
