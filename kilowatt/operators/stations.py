@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilowatt.functions.exprs import epoch_micros
+from kilowatt.functions.exprs import epoch_micros, gmt_timestamp
 
 HOUR = 3600
 
@@ -51,3 +51,17 @@ def load_curve(clean: DataFrame) -> DataFrame:
         "stationID", (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(hours=slot.cast("int"))).alias("hour_slot"),
         "connected_seconds", "charging_seconds", "kwh", "peak_connected",
     )
+
+
+def request_fulfilment(processed: DataFrame) -> DataFrame:
+    """Per station, with and without congestion: whether drivers got the energy they asked for and left when they said.
+
+    Counts processed sessions with a station and a requested energy; departures
+    only where their text is a valid time.
+    """
+    asked = processed.where(F.col("stationID").isNotNull() & F.col("kWhRequested").isNotNull() & ~F.isnan("kWhRequested"))
+    short, said, left = F.col("kWhRequested") - F.col("kWhDelivered"), F.col("said"), F.col("disconnectTime")
+    return asked.withColumn("said", gmt_timestamp("requestedDeparture")).groupBy("stationID", "isCongested").agg(
+        F.count("*").alias("sessions"), F.count_if(short <= 0).alias("fulfilled"), F.avg(F.greatest(short, F.lit(0.0))).alias("mean_shortfall_kwh"),
+        F.count("said").alias("with_departure"), F.count_if(left < said).alias("left_early"), F.count_if(left > said).alias("overstayed"),
+    )

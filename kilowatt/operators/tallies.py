@@ -55,3 +55,14 @@ def tally_statistics(tallies: DataFrame, group: str, value: str, shares=(0.25, 0
     return basics.join(spread, group).join(quantiles, group).select(
         group, "count", "mean", F.when(F.col("count") > 1, F.sqrt(F.col("squares") / (F.col("count") - 1))).alias("stddev"), "min", "max", "quantiles"
     )
+
+
+def distinct_value_at(tallies: DataFrame, value: str, rank: int):
+    """The distinct value with ``rank`` smaller ones, of tallies of a single group."""
+    sizes = sorted(tallies.groupBy("range").agg(F.count("*").alias("size")).collect())
+    for part in sizes:
+        if rank < part["size"]:
+            place = F.row_number().over(Window.partitionBy("range").orderBy(value)) - 1
+            return tallies.where(F.col("range") == part["range"]).withColumn("place", place).where(F.col("place") == rank).first()[value]
+        rank -= part["size"]
+    return None

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatt.config import ALLOWED_TARIFFS, DEFAULTS, PRIOR_Q, Settings
@@ -176,3 +176,30 @@ def strategy_comparison(revenue: DataFrame) -> DataFrame:
         "disagreements",
         F.when(F.col("bandit_revenue") > F.col("rule_revenue"), "bandit").otherwise("rule").alias("better"),
     )
+
+
+def break_even_elasticity(revenue: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """How strongly demand may answer to price before the bandit tariffs earn no more than the flat one.
+
+    Revenue is a straight line in the elasticity, so two sums per district give it
+    for any elasticity and where it meets the flat tariff's. One row per district and
+    one with gridID NULL over all of them.
+    """
+    change = (F.col("bandit_tariff_kwh") - s.base_tariff) / s.base_tariff
+    sums = revenue.rollup("gridID").agg(
+        F.sum("base_total_revenue").alias("base_revenue"), F.sum("bandit_total_revenue").alias("fixed_demand_revenue"),
+        F.sum(F.col("bandit_total_revenue") * change).alias("_slope"),
+        # Whole tariffs and volumes add up exactly, so zero means zero.
+        F.sum(F.col("bandit_tariff_kwh") * F.col("total_volume") * (F.col("bandit_tariff_kwh") - s.base_tariff)).alias("_answer"),
+    )
+    base, fixed = F.col("base_revenue"), F.col("fixed_demand_revenue")
+    out = sums.withColumn("responsive_revenue", fixed + F.lit(s.elasticity) * F.col("_slope"))
+
+    def gain(c: str) -> Column:
+        return F.when(base == 0, 0.0).otherwise(safe_div(F.col(c) - base, base) * 100.0)
+
+    return out.select(
+        "gridID", "base_revenue", "fixed_demand_revenue", "responsive_revenue",
+        gain("fixed_demand_revenue").alias("fixed_demand_gain_pct"), gain("responsive_revenue").alias("responsive_gain_pct"),
+        F.when(F.col("_answer") != 0, safe_div(base - fixed, "_slope")).alias("break_even"),
+    )

@@ -7,16 +7,19 @@ and reused by later jobs on the same input.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatt.config import DEFAULTS
+from kilowatt.functions.exprs import epoch_micros
 from kilowatt.operators import models as M
+from kilowatt.operators.tallies import distinct_value_at, value_tallies
 from kilowatt.plans.panel import load_panel
 from kilowatt.plans.sessions import load_processed_sessions
-from kilowatt.sources.sinks import work_path, write_table
+from kilowatt.sources.sinks import shared_dir, work_path, write_table
 
 
 def _model_path(spark: SparkSession, kind: str, base_dir: str) -> str:
@@ -105,6 +108,17 @@ def feature_attribution(spark: SparkSession, base_dir: str, samples: int = 64) -
     return spark.read.parquet(path)
 
 
+def _model_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the revenue model reads of the processed sessions, checkpointed.
+
+    Filters on the derived columns then read stored values. Otherwise Spark repeats
+    the columns' formulas in them, until their generated code is too long to compile.
+    """
+    shared_dir(spark)
+    columns = ["sessionID", "connectionTime", M.REVENUE_TARGET, *M.REVENUE_FEATURES]
+    return load_processed_sessions(spark, base_dir).select(*columns).checkpoint()
+
+
 def revenue_split(sessions: DataFrame, seed: int = DEFAULTS.seed):
     """Complete sessions with a 20% hold-out flag keyed by sessionID; features are those present."""
     feats = [f for f in M.REVENUE_FEATURES if f in sessions.columns]
@@ -114,13 +128,13 @@ def revenue_split(sessions: DataFrame, seed: int = DEFAULTS.seed):
 
 def _revenue_model(spark, base_dir, split=None, feats=None):
     if split is None:
-        split, feats = revenue_split(load_processed_sessions(spark, base_dir))
+        split, feats = revenue_split(_model_sessions(spark, base_dir))
     return M.fit_or_load(split.where(~F.col("_test")), feats, M.REVENUE_TARGET, M.REVENUE_TREES, _model_path(spark, "revenue", base_dir))
 
 
 def revenue_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit (or reuse) the session revenue model; hold-out RMSE (2 places) and R^2 (4 places)."""
-    split, feats = revenue_split(load_processed_sessions(spark, base_dir))
+    split, feats = revenue_split(_model_sessions(spark, base_dir))
     split = split.persist()
     model = _revenue_model(spark, base_dir, split, feats)
     m = M.regression_metrics(model.transform(split.where(F.col("_test"))), M.REVENUE_TARGET, 6)
@@ -134,6 +148,31 @@ def revenue_model_training(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(result, out.schema)
 
 
+def revenue_model_time_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue model scored on the last fifth of connect times, beside the mean of each hour's training sessions.
+
+    The three measures are NULL without training or held-out sessions.
+    """
+    rows, feats = revenue_split(_model_sessions(spark, base_dir))
+    rows = rows.withColumn("_connected", epoch_micros("connectionTime"))
+    times = value_tallies(rows.withColumn("_all", F.lit(0)), "_all", "_connected")
+    distinct = times.count()
+    first_held = distinct_value_at(times, "_connected", distinct - math.ceil(distinct / 5))
+    held = F.col("_connected") >= F.lit(first_held)
+    train, test = rows.where(~held), rows.where(held)
+    n_train, n_test = train.count(), test.count()
+    measures = (None, None, None)
+    if n_train and n_test:
+        model = M.fit_or_load(train, feats, M.REVENUE_TARGET, M.REVENUE_TREES, _model_path(spark, "revenue-time", base_dir))
+        scored = M.regression_metrics(model.transform(test), M.REVENUE_TARGET, 6).first()
+        of_hour = train.groupBy("hour").agg(F.avg(M.REVENUE_TARGET).alias("_mean"))
+        overall = train.agg(F.avg(M.REVENUE_TARGET)).first()[0]
+        guessed = test.join(of_hour, "hour", "left").withColumn("prediction", F.coalesce("_mean", F.lit(overall)))
+        plain = M.regression_metrics(guessed, M.REVENUE_TARGET, 6).first()
+        measures = (round(scored.rmse, 2), None if scored.r2 is None else round(scored.r2, 4), round(plain.rmse, 2))
+    return spark.createDataFrame([(*measures, n_train, n_test)], "rmse double, r2 double, baseline_rmse double, train_rows long, test_rows long")
+
+
 def revenue_by_hour(sessions: DataFrame, model) -> DataFrame:
     """Mean predicted revenue of scored sessions per connect hour."""
     return model.transform(sessions).groupBy("hour").agg(
@@ -143,7 +182,7 @@ def revenue_by_hour(sessions: DataFrame, model) -> DataFrame:
 
 def hourly_predicted_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean predicted session revenue per connect hour, stored as the pricing revenue table."""
-    split, feats = revenue_split(load_processed_sessions(spark, base_dir))
+    split, feats = revenue_split(_model_sessions(spark, base_dir))
     path = work_path(spark, "hourly_revenue", fresh=True)
     write_table(revenue_by_hour(split, _revenue_model(spark, base_dir, split, feats)).coalesce(1), path)
     return spark.read.parquet(path)

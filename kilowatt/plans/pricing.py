@@ -128,6 +128,11 @@ def tariff_strategy_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return tariffs.strategy_comparison(_revenue(spark, base_dir))
 
 
+def break_even_elasticity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The elasticity at which the chosen tariffs earn no more than the flat one, per district and overall."""
+    return tariffs.break_even_elasticity(_revenue(spark, base_dir))
+
+
 def pricing_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-episode revenue totals, gain and mean tariffs."""
     return tariffs.pricing_summary(_revenue(spark, base_dir))

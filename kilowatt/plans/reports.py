@@ -7,7 +7,7 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from kilowatt.operators import profile, reports
+from kilowatt.operators import profile, reports, stations
 from kilowatt.plans.panel import load_panel
 from kilowatt.plans.sessions import load_processed_sessions
 from kilowatt.sources.checks import missing_column_report
@@ -75,6 +75,11 @@ def station_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.station_summary(_s(spark, base_dir))
 
 
+def request_fulfilment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and congestion: energy requests met, and departures earlier or later than said."""
+    return stations.request_fulfilment(_s(spark, base_dir))
+
+
 def busiest_stations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 stations with the most cleaned sessions."""
     return reports.busiest_stations(_s(spark, base_dir))

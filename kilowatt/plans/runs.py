@@ -36,13 +36,13 @@ def _preprocess(spark: SparkSession, base_dir: str, out_dir: str, s: Settings =
     return cells, processed
 
 
-def model_tariff_run(spark: SparkSession, base_dir: str) -> DataFrame:
+def model_tariff_run(spark: SparkSession, base_dir: str, s: Settings = DEFAULTS) -> DataFrame:
     """The pricing run on trained models: all episodes priced from their predictions, without exploration."""
     run_dir = work_path(spark, "model_run", fresh=True)
-    cells, processed = _preprocess(spark, base_dir, run_dir)
+    cells, processed = _preprocess(spark, base_dir, run_dir, s)
     predictions, hourly = models.model_signals(spark, base_dir, cells, processed, run_dir)
-    pricing.run_tariff_learning(spark, cells, None, run_dir, epsilon=pricing.EXACT, predictions=predictions, hourly_revenue=hourly)
-    return pricing.priced_signals(spark, run_dir)
+    pricing.run_tariff_learning(spark, cells, None, run_dir, epsilon=pricing.EXACT, predictions=predictions, hourly_revenue=hourly, s=s)
+    return pricing.priced_signals(spark, run_dir, s)
 
 
 def run_refresh(spark: SparkSession, base_dir: str, out_dir: str, s: Settings = DEFAULTS) -> DataFrame:
