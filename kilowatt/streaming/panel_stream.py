@@ -77,8 +77,11 @@ def run_panel_stream(
         dated = batch.join(F.broadcast(ticks), batch["tick"] == ticks["timestamp_idx"], "left").drop("timestamp_idx")
         dated.write.mode("append").partitionBy("date").parquet(store)
         touched = dated.select("grid", "date", "hour").distinct().persist()
-        stored = spark.read.parquet(store).join(F.broadcast(touched.select("date").distinct()), "date", "left_semi")
-        stored = stored.join(touched, ["grid", "date", "hour"], "left_semi")
+        everything = spark.read.parquet(store)
+        # The join by date reads the touched dates only; cells of ticks outside the calendar have none.
+        stored = everything.join(F.broadcast(touched.select("date").distinct()), "date", "left_semi").unionByName(everything.where("date is null"))
+        same_hour = F.col("c.grid").eqNullSafe(F.col("t.grid")) & F.col("c.date").eqNullSafe(F.col("t.date")) & F.col("c.hour").eqNullSafe(F.col("t.hour"))
+        stored = stored.alias("c").join(touched.alias("t"), same_hour, "left_semi")
         metrics = {m: stored.where(F.col("metric") == m).select("tick", "grid", "value") for m in METRICS}
         panel = P.panel_features(P.align_cells(metrics, P.tick_index(calendar), grids), s)
         hourly = hourly_groups(panel)

@@ -43,7 +43,9 @@ def test_panel_stream_folds_late_cells(spark, data_dir, tmp_path):
     base = f"{data_dir}/sf0.001"
     calendar, grids = read_tick_calendar(spark, base), read_grid_info(spark, base)
     source, root = str(tmp_path / "source"), str(tmp_path / "stream")
-    metrics = read_metrics(spark, base)
+    # A tick outside the calendar has no date; its cells count all the same.
+    beyond = spark.createDataFrame([(10**6, 100, 3.0)], "tick int, grid long, value double")
+    metrics = {m: cells.unionByName(beyond) for m, cells in read_metrics(spark, base).items()}
     for m, cells in metrics.items():
         for p in slices(cells, 3):
             p.coalesce(1).write.mode("append").parquet(os.path.join(source, m))
@@ -53,6 +55,7 @@ def test_panel_stream_folds_late_cells(spark, data_dir, tmp_path):
     )
     got = panel_stream.hourly_utilization(spark, root)
     assert got.count() == expected.count()
+    assert got.where("date is null").collect() == expected.where("date is null").collect() != []
     diff = got.alias("g").join(expected.alias("e"), ["gridID", "date", "hour"]).where(
         (F.col("g.cells") != F.col("e.cells")) | (F.abs(F.col("g.mean_util") - F.col("e.mean_util")) > 1e-12)
         | (F.abs(F.col("g.total_volume") - F.col("e.total_volume")) > 1e-9)
