@@ -3,14 +3,17 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are protected
 entities. A term that shares documents with an entity tells about it; how much
 is the pointwise mutual information between the two over the corpus, as a share
-of the entity's own information. Terms beyond the disclosure threshold are
-replaced as well.
+of the entity's own information. Terms beyond the disclosure threshold that also
+leave few other entities to guess from are replaced as well. Ordinary words are
+often rare too, so a word that the corpus writes in lower case needs more proof
+than a name.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,8 +24,14 @@ from kilowatt.llm.storage import stored
 KINDS = ("email", "ip", "card", "phone")
 #: Documents added to each term's own, with entities as frequent as in the corpus, so that few documents prove less than many.
 SMOOTHING = 1.0
+#: The same for words that some document writes in lower case, or whose script has no capitals.
+ORDINARY_SMOOTHING = 5.0
 #: Share of an entity's information that a term may disclose.
 MOST_DISCLOSED = 0.8
+#: A term reveals an entity only if at least this share of its documents holds the entity, however large the corpus.
+LEAST_CHANCE = 0.35
+#: Bits of the filter of wanted terms, 16 MB at any number of terms.
+FILTER_BITS = 1 << 27
 
 _local = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _domain = re.compile(r"[A-Za-z0-9-]++(\.[A-Za-z0-9-]+)+").match
@@ -31,7 +40,8 @@ _ips = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)").finditer
 _cards = re.compile(r"[0-9](?:[ -]?[0-9])+").finditer
 _phones = re.compile(r"\+[0-9][ ().0-9-]+[0-9]").finditer
 _not_digits = re.compile(r"[^0-9]+")
-_terms = re.compile(r"[^\W\d_]{3,}").finditer
+_terms = re.compile(r"[^\W\d_]+").finditer
+_words = re.compile(r"[^\W\d_]+").findall
 
 
 def _luhn(digits: str) -> bool:
@@ -64,62 +74,119 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _terms_beside(text: str, spans: list[tuple[str, int, int]]) -> set[tuple[str, str]]:
-    """(entity, term) for each identifier and each word of the text outside the identifiers."""
-    entities = {f"{kind}:{text[start:end].lower()}" for kind, start, end in spans}
+def _outside(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text without its identifiers."""
     parts, free = [], 0
     for _, start, end in sorted(spans, key=lambda s: s[1]):
         parts.append(text[free:start])
         free = max(free, end)
-    terms = {m[0] for m in _terms(" ".join([*parts, text[free:]]).lower())}
-    return {(entity, term) for entity in entities for term in ("", *terms)}  # "" counts the entity itself
+    return " ".join([*parts, text[free:]])
 
 
-def revealing_terms(docs: DataFrame, most_disclosed: float = MOST_DISCLOSED, smoothing: float = SMOOTHING) -> DataFrame:
-    """Terms (lower case) that disclose more than ``most_disclosed`` of an entity's information.
+def term_filter(terms: DataFrame) -> Callable[[str], int]:
+    """A test that is true for every one of ``terms`` and false for most others.
 
-    With N documents, n(t) that hold the term, n(e) that hold the entity and n(te)
-    that hold both, the entity's chance is p(e) = n(e) / N, and beside the term
-    p(e|t) = (n(te) + s p(e)) / (n(t) + s), where s is ``smoothing``. The term
-    discloses log(p(e|t) / p(e)) / log(1 / p(e)). All documents, entities and
-    terms are counted, however rare.
+    It has one bit for each hash value, so its size is fixed. It saves the
+    shuffle of words that a join would drop; the join still decides.
+    """
+    place = F.crc32(F.col("term").cast("binary")).bitwiseAND(F.lit(FILTER_BITS - 1))
+    parts = terms.groupBy(F.shiftright(place, 15).alias("part")).agg(F.bitmap_construct_agg(place.bitwiseAND(F.lit(32767))).alias("bits"))
+    bits = bytearray(FILTER_BITS // 8)
+    for row in parts.toLocalIterator():
+        bits[row.part * 4096 : (row.part + 1) * 4096] = row.bits
+    bits = bytes(bits)
+
+    def wanted(term: str) -> int:
+        at = crc32(term.encode()) & (FILTER_BITS - 1)
+        return bits[at >> 3] >> (at & 7) & 1
+
+    return wanted
+
+
+def _near_terms(texts: DataFrame) -> DataFrame:
+    """(term, entities, with_entity, both): documents that hold a term and the entities of one group.
+
+    Entities that stand in the same documents are one group, so a log with very
+    many addresses of its own gives one row for each of its words, not one for
+    each pair. A null group stands for entities of any kind.
     """
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 500):
-                found = []
-                for text in whole.slice(start, 500).column(0).to_pylist():
-                    if text and (spans := identifiers(text)):
-                        found += _terms_beside(text, spans)
-                yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.string()) for i in (0, 1)], names=["entity", "term"])
+            for start in range(0, whole.num_rows, 100):
+                rows = []
+                for doc, text in zip(*(c.to_pylist() for c in whole.slice(start, 100).columns), strict=True):
+                    if spans := identifiers(text):
+                        rows += [(doc, name, False) for name in {f"{kind}:{text[a:b].lower()}" for kind, a, b in spans}]
+                        rows += [(doc, name, True) for name in {word.lower() for word in _words(_outside(text, spans))}]
+                if rows:
+                    doc, name, is_term = zip(*rows, strict=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(name), pa.array(is_term)], names=["doc", "name", "is_term"])
+
+    found = texts.select(F.xxhash64("text").alias("doc"), "text").mapInArrow(mentions, "doc long, name string, is_term boolean")
+    found = stored(found.groupBy("doc", "name", "is_term").agg(F.count("*").alias("copies")))
+    entities = found.where("not is_term")
+    groups = entities.groupBy("name").agg(F.bit_xor(F.xxhash64("doc")).alias("entities"), F.sum("copies").alias("with_entity"))
+    held = entities.join(groups, "name").select("doc", "entities", "with_entity").distinct()
+    held = held.unionByName(entities.select("doc").distinct(), allowMissingColumns=True)
+    terms = found.where("is_term").select("doc", F.col("name").alias("term"), "copies")
+    return stored(terms.join(held, "doc").groupBy("term", "entities", "with_entity").agg(F.sum("copies").alias("both")))
+
+
+def revealing_terms(
+    docs: DataFrame, most_disclosed: float = MOST_DISCLOSED, smoothing: float = SMOOTHING, ordinary_smoothing: float = ORDINARY_SMOOTHING, least_chance: float = LEAST_CHANCE
+) -> DataFrame:
+    """Terms (lower case) that disclose more than ``most_disclosed`` of an entity's information.
 
+    With N documents, n(t) that hold the term, n(e) that hold the entity and n(te)
+    that hold both, the entity's chance is p(e) = n(e) / N, and beside the term
+    p(e|t) = (n(te) + s p(e)) / (n(t) + s), where s is ``smoothing``, or
+    ``ordinary_smoothing`` for words that any document writes in lower case. The
+    term discloses log(p(e|t) / p(e)) / log(1 / p(e)). That share grows with N for
+    any rare word, so p(e|t) must also reach ``least_chance``. All documents,
+    entities and terms are counted, however rare or short.
+    """
     texts = docs.select("text").where("text is not null")
-    near = stored(texts.mapInArrow(pairs, "entity string, term string").groupBy("entity", "term").agg(F.count("*").alias("both")))
-    entities = near.where("term = ''").select("entity", F.col("both").alias("with_entity"))
-    near = near.where("term != ''")
-    candidates = stored(near.select("term").distinct())
+    near = _near_terms(texts)
+    everything = float(max(1, texts.count()))
+    chance = F.col("with_entity") / everything
+    # No term has fewer documents than those with an entity, so this leaves out only terms that can't reach the least chance.
+    likeliest = F.max(F.col("both") + smoothing * chance) / (F.max(F.when(F.col("entities").isNull(), F.col("both"))) + smoothing)
+    candidates = stored(near.groupBy("term").agg(likeliest.alias("likeliest")).where(F.col("likeliest") >= least_chance).select("term"))
     if candidates.isEmpty():
         return candidates
+    wanted = term_filter(candidates)
 
-    def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
-                terms = [t for text in whole.slice(start, 500).column(0).to_pylist() for t in {m[0] for m in _terms(text.lower())}]
-                counts = pa.array(terms, pa.string()).value_counts()
-                yield pa.RecordBatch.from_arrays([counts.field(0), counts.field(1)], names=["term", "documents"])
+                documents, ordinary = {}, set()
+                for text in whole.slice(start, 500).column(0).to_pylist():
+                    held = set()
+                    for word in set(_words(text)):
+                        term = word.lower()
+                        if wanted(term):
+                            held.add(term)
+                            if word == term:
+                                ordinary.add(term)
+                    for term in held:
+                        documents[term] = documents.get(term, 0) + 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(documents, pa.string()), pa.array(documents.values(), pa.int64()), pa.array([t in ordinary for t in documents], pa.bool_())],
+                    names=["term", "documents", "ordinary"],
+                )
 
     counted = (
-        texts.mapInArrow(distinct_terms, "term string, documents long")
-        .join(candidates, "term", "left_semi")
+        texts.mapInArrow(count, "term string, documents long, ordinary boolean")
         .groupBy("term")
-        .agg(F.sum("documents").alias("with_term"))
+        .agg(F.sum("documents").alias("with_term"), F.max("ordinary").alias("ordinary"))
     )
-    everything = float(texts.count())
-    chance = F.col("with_entity") / everything
-    beside = (F.col("both") + smoothing * chance) / (F.col("with_term") + smoothing)
+    counted = stored(counted.join(candidates, "term", "left_semi"))
+    proof = F.when(F.col("ordinary"), ordinary_smoothing).otherwise(smoothing)
+    beside = (F.col("both") + proof * chance) / (F.col("with_term") + proof)
     told = F.when(chance < 1, 1 - F.log(beside) / F.log(chance))
-    return stored(near.join(counted, "term").join(entities, "entity").where(told > most_disclosed).select("term").distinct())
+    revealed = near.where("entities is not null").join(counted, "term").where((told > most_disclosed) & (beside >= least_chance))
+    return stored(revealed.select("term").distinct())
 
 
 def find_personal_data(docs: DataFrame, **disclosure) -> DataFrame:
@@ -137,18 +204,21 @@ def find_personal_data(docs: DataFrame, **disclosure) -> DataFrame:
     if terms.isEmpty():
         marked = docs.withColumn("terms", F.lit(None).cast("array<string>"))
     else:
+        wanted = term_filter(terms)
 
         def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
                 for start in range(0, whole.num_rows, 100):
                     batch = whole.slice(start, 100)
-                    rows = [(k, t) for k, text in zip(*(c.to_pylist() for c in batch.columns), strict=True) for t in {m[0] for m in _terms((text or "").lower())}]
+                    rows = [(k, t) for k, text in zip(*(c.to_pylist() for c in batch.columns), strict=True) for t in {w.lower() for w in _words(text or "")} if wanted(t)]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())], names=["row_key", "term"]
                     )
 
         held = keyed.select("row_key", "text").mapInArrow(words, "row_key long, term string").join(terms, "term", "left_semi")
-        marked = keyed.join(held.groupBy("row_key").agg(F.collect_set("term").alias("terms")), "row_key", "left").select(*docs.columns, "terms")
+        # Stored first: the few documents with such terms are then small enough to broadcast, if they are, and the texts stay where they are.
+        held = stored(held.groupBy("row_key").agg(F.collect_set("term").alias("terms")))
+        marked = keyed.join(held, "row_key", "left").select(*docs.columns, "terms")
     names = docs.columns
     text_at = names.index("text")
     kind_of_spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

@@ -55,6 +55,31 @@ def test_a_name_far_from_a_rare_entity_is_replaced(spark):
     assert {r.doc_id: r.clean_text for r in out} == {299: common, 300: f"[TERM] {common} [EMAIL]"}
 
 
+def test_ordinary_rare_words_stay(spark):
+    """Made-up texts: rare lower-case words beside one made-up address stay, a short capitalised name beside it goes."""
+    common = "the report with the figures of the year"
+    rows = [(i, common) for i in range(300)]
+    rows += [(300, f"Qi {common} zymurgy quokka jo@mail.example"), (301, f"{common} Quokka"), (302, f"{common} Vex"), (303, f"Vex {common} al@mail.example")]
+    out = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 300").collect()
+    clean = {r.doc_id: r.clean_text for r in out}
+    assert clean[300] == f"[TERM] {common} zymurgy quokka [EMAIL]"
+    assert (clean[301], clean[302], clean[303]) == (f"{common} Quokka", f"{common} Vex", f"Vex {common} [EMAIL]")
+
+
+def test_a_log_of_many_addresses_gives_no_pairs(spark):
+    """A made-up log of 20,000 addresses and as many words: 400 million pairs if each were formed."""
+    log = " ".join(f"10.{i // 65536}.{i // 256 % 256}.{i % 256} " + "".join(chr(97 + int(d)) for d in str(i)) for i in range(20_000))
+    near = pii._near_terms(spark.createDataFrame([(log,), (log,), ("a 10.0.0.1",)], "text string"))
+    assert near.count() < 80_000
+    assert {(r.with_entity, r.both) for r in near.where("term = 'a'").collect()} == {(2, 2), (3, 3), (None, 3)}
+
+
+def test_the_term_filter_knows_all_its_terms(spark):
+    terms = [f"é{i}" for i in range(5000)]
+    wanted = pii.term_filter(spark.createDataFrame([(t,) for t in terms], "term string"))
+    assert all(map(wanted, terms)) and sum(wanted(f"other{i}") for i in range(5000)) < 50
+
+
 def test_insults_are_learned_and_weighed_by_clause(spark):
     """Made-up words stand for insults; their endings vary, and a fifth of the texts is held out."""
     random.seed(7)
