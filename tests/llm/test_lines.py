@@ -28,3 +28,18 @@ def test_lines_equal_a_plain_count(spark):
 
 def test_empty_table(spark):
     assert lines.drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_later_deliveries_count_the_earlier_ones(spark, tmp_path):
+    rows = [(i, f"everywhere\nhalf {i % 2}\nown {i}") for i in range(24)]
+    table = lambda part: spark.createDataFrame(part, "doc_id long, text string")
+    folder = str(tmp_path / "runs")
+    known = lines.LineRuns.create(spark, 6, folder)
+    for day in range(5):
+        delivery = rows[4 * day : 4 * day + 4]
+        for _ in range(2):  # a delivery that is run again changes nothing
+            got = lines.drop_repeated_lines(table(delivery), batches=1, known=known, delivery=f"day {day}").collect()
+            so_far = plain(rows[: 4 * day + 4], 6, 1)
+            assert sorted((r.doc_id, r.text, r.n_lines, r.n_dropped) for r in got) == sorted(r for r in so_far if r[0] >= 4 * day)
+            known = lines.LineRuns.open(spark, folder)
+    assert len(known.batches) == 5 and sorted(level for level, _ in known.runs) == [0, 1]
