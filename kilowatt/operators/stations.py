@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kilowatt.config import DEFAULTS, Settings
 from kilowatt.functions.exprs import epoch_micros, gmt_timestamp
 
-HOUR = 3600
+HOUR, DAY = 3600, 86_400
 
 
 def _seconds(ts: str) -> Column:
@@ -65,3 +66,56 @@ def request_fulfilment(processed: DataFrame) -> DataFrame:
         F.count("*").alias("sessions"), F.count_if(short <= 0).alias("fulfilled"), F.avg(F.greatest(short, F.lit(0.0))).alias("mean_shortfall_kwh"),
         F.count("said").alias("with_departure"), F.count_if(left < said).alias("left_early"), F.count_if(left > said).alias("overstayed"),
     )
+
+
+def _peak_seconds(at: Column, peak: tuple[int, int]) -> Column:
+    """Seconds within the peak hours from the epoch until ``at``."""
+    opens, closes = (hour * HOUR for hour in peak)
+    return F.floor(at / DAY) * (closes - opens) + F.greatest(F.least(F.pmod(at, F.lit(DAY)), F.lit(closes)) - opens, F.lit(0))
+
+
+def off_peak_periods(clean: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
+    """(sessionID, stationID, kWhDelivered, charging_seconds, is_peak, start, end): when each session should charge.
+
+    A session needs as many seconds as it took in fact. It charges in the first
+    seconds outside the peak hours while the car is plugged in, and only what
+    these can't hold in the first peak seconds. A stretch's share follows from the
+    seconds of its kind before it, so every session is planned in its own row.
+    ``start`` and ``end`` count seconds from the epoch. A session that took no time
+    has one empty period, at its start.
+    """
+    peak = (min(s.session_peak_hours), max(s.session_peak_hours) + 1)
+    start, end, need, day, is_peak = (F.col(c) for c in ("start", "end", "charging_seconds", "day", "is_peak"))
+    sessions = clean.where(F.col("stationID").isNotNull()).select(
+        "sessionID", "stationID", "kWhDelivered", _seconds("connectionTime").alias("start"), _seconds("disconnectTime").alias("end"),
+        (_seconds("doneChargingTime") - _seconds("connectionTime")).alias("charging_seconds"),
+    )
+    # Each day has a peak stretch, and before it one that began when the last day's peak ended.
+    stretches = sessions.withColumn("day", F.explode(F.sequence(F.floor(start / DAY), F.floor(end / DAY) + 1))).withColumn("is_peak", F.explode(F.array(F.lit(False), F.lit(True))))
+    opens = F.greatest(start, day * DAY + F.when(is_peak, peak[0] * HOUR).otherwise(peak[1] * HOUR - DAY))
+    closes = F.least(end, day * DAY + F.when(is_peak, peak[1] * HOUR).otherwise(peak[0] * HOUR))
+    peak_before = _peak_seconds(F.col("opens"), peak) - _peak_seconds(start, peak)
+    off_peak = end - start - (_peak_seconds(end, peak) - _peak_seconds(start, peak))
+    left = F.when(is_peak, need - off_peak - peak_before).otherwise(need - (F.col("opens") - start - peak_before))
+    planned = stretches.withColumns({"opens": opens, "closes": closes}).where("opens < closes").withColumn("left", left)
+    chosen = planned.where((F.col("left") > 0) | ((need == 0) & (F.col("opens") == start)))
+    return chosen.select(
+        "sessionID", "stationID", "kWhDelivered", "charging_seconds", "is_peak", F.col("opens").alias("start"), F.least("closes", F.col("opens") + F.greatest("left", F.lit(0))).alias("end")
+    )
+
+
+def planned_load(clean: DataFrame, periods: DataFrame) -> DataFrame:
+    """Energy drawn per station and clock hour, in fact and in the periods of ``off_peak_periods``."""
+    actual = clean.where(F.col("stationID").isNotNull()).select(
+        "stationID", "kWhDelivered", (_seconds("doneChargingTime") - _seconds("connectionTime")).alias("charging_seconds"),
+        _seconds("connectionTime").alias("start"), _seconds("doneChargingTime").alias("end"), F.lit(False).alias("planned"),
+    )
+    both = actual.unionByName(periods.select(*actual.columns[:-1], F.lit(True).alias("planned")))
+    slot, start, end, need = F.col("slot"), F.col("start"), F.col("end"), F.col("charging_seconds")
+    hours = both.withColumn("slot", F.explode(F.sequence(F.floor(start / HOUR), F.floor(F.greatest(start, end - 1) / HOUR))))
+    inside = F.least(end, (slot + 1) * HOUR) - F.greatest(start, slot * HOUR)
+    kwh = F.when(need > 0, F.col("kWhDelivered") * inside / need).otherwise(F.col("kWhDelivered"))
+    drawn = hours.withColumn("kwh", kwh).groupBy("stationID", "slot").agg(
+        F.sum(F.when(~F.col("planned"), F.col("kwh")).otherwise(0.0)).alias("actual_kwh"), F.sum(F.when(F.col("planned"), F.col("kwh")).otherwise(0.0)).alias("planned_kwh")
+    )
+    return drawn.select("stationID", (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(hours=slot.cast("int"))).alias("hour_slot"), "actual_kwh", "planned_kwh")

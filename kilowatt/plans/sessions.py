@@ -54,6 +54,22 @@ def session_version_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.delivery_report(read_session_deliveries(spark, base_dir), read_charge_sessions(spark, base_dir))
 
 
+def revenue_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivery and month: how late and corrected records changed revenue that was already reported."""
+    return versions.revenue_restatements(read_session_deliveries(spark, base_dir), read_charge_sessions(spark, base_dir))
+
+
+def off_peak_charging_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly load of every station, in fact and with charging moved outside the peak hours.
+
+    The planned periods of every session are written to a fresh folder under the shared folder.
+    """
+    clean = ops.clean_sessions(read_charge_sessions(spark, base_dir))
+    path = work_path(spark, "charging_periods", fresh=True)
+    write_table(stations.off_peak_periods(clean), path)
+    return stations.planned_load(clean, spark.read.parquet(path))
+
+
 def session_cleaning_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows left after each cleaning rule, in order."""
     return ops.cleaning_funnel(read_charge_sessions(spark, base_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kilowatt.operators import capacity, forecast, stations, versions
 from kilowatt.operators.elasticity import estimated_elasticity
+from kilowatt.operators.sessions import clean_sessions
 from kilowatt.plans.planning import tariff_plan
 from kilowatt.sources.tables import read_charge_sessions, read_session_deliveries
 
@@ -77,6 +78,57 @@ def test_delivery_report_equals_a_replay(spark, data_dir):
     assert sum(r["lines"] - r["unknown_records"] - r["repeats"] - r["superseded"] for r in report.values()) == len(chosen)
 
 
+def test_restatements_equal_a_full_clean_after_each_delivery(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    raw, lines = read_charge_sessions(spark, base).cache(), read_session_deliveries(spark, base)
+    delivered = lines.where("delivery_id is not null").select("delivery_id", "record_id").distinct().cache()
+    days = sorted(r.delivery_id for r in delivered.select("delivery_id").distinct().collect())[:6]
+    got = {(r.delivery_id, r.month): r[2:] for r in versions.revenue_restatements(lines.where(F.col("delivery_id") <= days[-1]), raw.unionByName(raw)).collect()}
+    expected, before = {}, {}
+    for day in days:
+        known = raw.join(delivered.where(F.col("delivery_id") <= day), "record_id", "left_semi")
+        after = {r.sessionID: (r.connectionTime.date().replace(day=1), 15 * r.kWhDelivered) for r in clean_sessions(known).collect()}
+        for month in {m for m, _ in [*before.values(), *after.values()]}:
+            old, new = ({k: v for k, (m, v) in known.items() if m == month} for known in (before, after))
+            added, removed, revised = new.keys() - old.keys(), old.keys() - new.keys(), {k for k in old.keys() & new.keys() if old[k] != new[k]}
+            if added or removed or revised:
+                expected[day, month] = (len(added), len(removed), len(revised), sum(new[k] for k in added), sum(new.values()))
+        before = after
+    assert got.keys() == expected.keys() and len(got) > 3
+    for key, row in expected.items():
+        assert got[key] == pytest.approx(row, abs=1e-6), key
+
+
+def test_charging_moves_out_of_the_peak_hours(spark):
+    """Sessions that reach the peak from before, lie in it, leave no choice, take no time, or last a day."""
+    draw = np.random.default_rng(8)
+    rows = [(12, 15, 20), (14, 15, 17), (14, 17, 18), (14, 14, 19), (17.5, 40, 41.5), (0, 0.5, 24), (18, 18.25, 19)]
+    for _ in range(40):
+        a, d, b = sorted(draw.uniform(0, 24, 3))
+        rows.append((a, d, b))
+    rows = [(str(i), "st", *(round(3600 * h) for h in row), float(i + 1)) for i, row in enumerate(rows)] + [("n", None, 0, 5, 9, 1.0)]
+    at = lambda s: START + timedelta(seconds=s)
+    clean = spark.createDataFrame(
+        [(i, station, at(a), at(d), at(b), kwh) for i, station, a, d, b, kwh in rows],
+        "sessionID string, stationID string, connectionTime timestamp_ntz, doneChargingTime timestamp_ntz, disconnectTime timestamp_ntz, kWhDelivered double",
+    )
+    periods = stations.off_peak_periods(clean)
+    zero = int((START - datetime(1970, 1, 1)).total_seconds())
+    planned = {}
+    for r in periods.collect():
+        planned.setdefault(r.sessionID, []).extend(range(r.start - zero, r.end - zero))
+    actual, moved = np.zeros(48), np.zeros(48)
+    for i, station, a, d, b, kwh in rows[:-1]:
+        chosen = sorted(sorted(range(a, b), key=lambda s: (13 <= s // 3600 % 24 < 18, s))[: d - a])
+        assert sorted(planned[i]) == chosen, i
+        for load, seconds in ((actual, range(a, d)), (moved, chosen)):
+            np.add.at(load, np.array(seconds or [a]) // 3600, kwh / max(d - a, 1))
+    got = {int((r.hour_slot - START).total_seconds()) // 3600: (r.actual_kwh, r.planned_kwh) for r in stations.planned_load(clean, periods).collect()}
+    assert got.keys() == set(np.flatnonzero(actual + moved))
+    for hour, loads in got.items():
+        assert loads == pytest.approx((actual[hour], moved[hour]), abs=1e-6)
+
+
 @pytest.mark.parametrize("first_look, kept", [(2, 100), (1, 3)])
 def test_nearest_capacity_equals_a_full_search(spark, first_look, kept):
     draw = np.random.default_rng(6)
