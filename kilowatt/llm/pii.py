@@ -134,9 +134,11 @@ def _near_terms(texts: DataFrame) -> DataFrame:
 
 
 def revealing_terms(
-    docs: DataFrame, most_disclosed: float = MOST_DISCLOSED, smoothing: float = SMOOTHING, ordinary_smoothing: float = ORDINARY_SMOOTHING, least_chance: float = LEAST_CHANCE
+    keyed: DataFrame, most_disclosed: float = MOST_DISCLOSED, smoothing: float = SMOOTHING, ordinary_smoothing: float = ORDINARY_SMOOTHING, least_chance: float = LEAST_CHANCE
 ) -> DataFrame:
-    """Terms (lower case) that disclose more than ``most_disclosed`` of an entity's information.
+    """(row_key, terms): the terms of each text, in lower case, that disclose more than ``most_disclosed`` of an entity's information.
+
+    Takes texts with their row_key; those without such terms give no row.
 
     With N documents, n(t) that hold the term, n(e) that hold the entity and n(te)
     that hold both, the entity's chance is p(e) = n(e) / N, and beside the term
@@ -146,47 +148,40 @@ def revealing_terms(
     any rare word, so p(e|t) must also reach ``least_chance``. All documents,
     entities and terms are counted, however rare or short.
     """
-    texts = docs.select("text").where("text is not null")
+    texts = keyed.select("row_key", "text").where("text is not null")
     near = _near_terms(texts)
     everything = float(max(1, texts.count()))
     chance = F.col("with_entity") / everything
     # No term has fewer documents than those with an entity, so this leaves out only terms that can't reach the least chance.
     likeliest = F.max(F.col("both") + smoothing * chance) / (F.max(F.when(F.col("entities").isNull(), F.col("both"))) + smoothing)
     candidates = stored(near.groupBy("term").agg(likeliest.alias("likeliest")).where(F.col("likeliest") >= least_chance).select("term"))
-    if candidates.isEmpty():
-        return candidates
     wanted = term_filter(candidates)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
-                documents, ordinary = {}, set()
-                for text in whole.slice(start, 500).column(0).to_pylist():
-                    held = set()
+                keys, terms, ordinary = [], [], []
+                for key, text in zip(*(c.to_pylist() for c in whole.slice(start, 500).columns), strict=True):
+                    held = {}
                     for word in set(_words(text)):
                         term = word.lower()
                         if wanted(term):
-                            held.add(term)
-                            if word == term:
-                                ordinary.add(term)
-                    for term in held:
-                        documents[term] = documents.get(term, 0) + 1
+                            held[term] = held.get(term, False) or word == term
+                    keys += [key] * len(held)
+                    terms += held
+                    ordinary += held.values()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(documents, pa.string()), pa.array(documents.values(), pa.int64()), pa.array([t in ordinary for t in documents], pa.bool_())],
-                    names=["term", "documents", "ordinary"],
+                    [pa.array(keys, pa.int64()), pa.array(terms, pa.string()), pa.array(ordinary, pa.bool_())], names=["row_key", "term", "ordinary"]
                 )
 
-    counted = (
-        texts.mapInArrow(count, "term string, documents long, ordinary boolean")
-        .groupBy("term")
-        .agg(F.sum("documents").alias("with_term"), F.max("ordinary").alias("ordinary"))
-    )
-    counted = stored(counted.join(candidates, "term", "left_semi"))
+    held = stored(texts.mapInArrow(find, "row_key long, term string, ordinary boolean").join(candidates, "term", "left_semi"))
+    counted = stored(held.groupBy("term").agg(F.count("*").alias("with_term"), F.max("ordinary").alias("ordinary")))
     proof = F.when(F.col("ordinary"), ordinary_smoothing).otherwise(smoothing)
     beside = (F.col("both") + proof * chance) / (F.col("with_term") + proof)
     told = F.when(chance < 1, 1 - F.log(beside) / F.log(chance))
     revealed = near.where("entities is not null").join(counted, "term").where((told > most_disclosed) & (beside >= least_chance))
-    return stored(revealed.select("term").distinct())
+    revealed = stored(revealed.select("term").distinct())
+    return stored(held.join(revealed, "term", "left_semi").groupBy("row_key").agg(F.collect_set("term").alias("terms")))
 
 
 def find_personal_data(docs: DataFrame, **disclosure) -> DataFrame:
@@ -199,26 +194,9 @@ def find_personal_data(docs: DataFrame, **disclosure) -> DataFrame:
     columns doc_id and text.
     """
     docs = docs.drop("spans", "clean_text")
-    terms = revealing_terms(docs, **disclosure)
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    if terms.isEmpty():
-        marked = docs.withColumn("terms", F.lit(None).cast("array<string>"))
-    else:
-        wanted = term_filter(terms)
-
-        def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for whole in batches:
-                for start in range(0, whole.num_rows, 100):
-                    batch = whole.slice(start, 100)
-                    rows = [(k, t) for k, text in zip(*(c.to_pylist() for c in batch.columns), strict=True) for t in {w.lower() for w in _words(text or "")} if wanted(t)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())], names=["row_key", "term"]
-                    )
-
-        held = keyed.select("row_key", "text").mapInArrow(words, "row_key long, term string").join(terms, "term", "left_semi")
-        # Stored first: the few documents with such terms are then small enough to broadcast, if they are, and the texts stay where they are.
-        held = stored(held.groupBy("row_key").agg(F.collect_set("term").alias("terms")))
-        marked = keyed.join(held, "row_key", "left").select(*docs.columns, "terms")
+    # Stored, so the few documents with such terms are broadcast if they are small, and the texts then stay where they are.
+    marked = keyed.join(revealing_terms(keyed, **disclosure), "row_key", "left").select(*docs.columns, "terms")
     names = docs.columns
     text_at = names.index("text")
     kind_of_spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
