@@ -49,21 +49,34 @@ RULE_NAMES = (
 )
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
-    """One record per sessionID: the version with the latest modifiedAt.
+def _latest(records: DataFrame, columns) -> DataFrame:
+    """``columns`` of one record per sessionID: the version with the latest modifiedAt.
 
     Repeated records collapse for free. Unparsable modifiedAt counts as earliest;
-    ties go to the greatest record_id. A grouped max_by aggregates partially on
+    ties go to the greatest record_id. A grouped maximum aggregates partially on
     the map side, so even a record copied a billion times never lands whole in
     one task.
     """
-    raw = raw.select(*VERSION_INPUT)
-    cols = raw.columns
-    order = F.struct(gmt_timestamp("modifiedAt").alias("m"), F.col("record_id").alias("r"))
-    picked = raw.groupBy("sessionID").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols if c != "sessionID"]), order).alias("v")
-    )
-    return picked.select("sessionID", *[F.col("v").getField(c).alias(c) for c in cols if c != "sessionID"])
+    values = [c for c in columns if c not in ("sessionID", "record_id")]
+    version = F.struct(gmt_timestamp("modifiedAt").alias("_modified"), "record_id", *values)
+    picked = records.groupBy("sessionID").agg(F.max(version).alias("v"))
+    return picked.select(*["sessionID" if c == "sessionID" else F.col("v").getField(c).alias(c) for c in columns])
+
+
+def latest_versions(raw: DataFrame) -> DataFrame:
+    """The latest version of each session, as exported, with the columns cleaning reads."""
+    return _latest(raw, VERSION_INPUT)
+
+
+def measured_versions(raw: DataFrame) -> DataFrame:
+    """The latest version of each session, parsed and measured.
+
+    Records are measured before versions are compared: later filters and formulas
+    then read finished values. Over the time text, Spark would repeat the parsing
+    in each of them.
+    """
+    measured = parse_and_measure(raw.select(*VERSION_INPUT))
+    return _latest(measured, [c for c in measured.columns if c != "modifiedAt"])
 
 
 def _hours_between(start: Column, end: Column) -> Column:
@@ -102,7 +115,7 @@ def first_failed_rule(s: Settings = DEFAULTS) -> Column:
 
 def clean_sessions(raw: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """Raw records to one valid session per sessionID (17 columns)."""
-    return kept_sessions(parse_and_measure(latest_versions(raw)), s)
+    return kept_sessions(measured_versions(raw), s)
 
 
 def kept_sessions(measured: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
@@ -115,7 +128,7 @@ def kept_sessions(measured: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
 
 def quarantined_sessions(raw: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """Latest versions that cleaning rejects, with the first rule each failed."""
-    return rejected_sessions(parse_and_measure(latest_versions(raw)), s)
+    return rejected_sessions(measured_versions(raw), s)
 
 
 def rejected_sessions(measured: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
@@ -128,7 +141,7 @@ def rejected_sessions(measured: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
 
 def cleaning_funnel(raw: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
     """Rows left after each rule, applied cumulatively; one scan of the versions."""
-    measured = parse_and_measure(latest_versions(raw))
+    measured = measured_versions(raw)
     aggs = [F.count(F.lit(1)).alias("s1")]
     cum = None
     for i, (_, cond) in enumerate(_rules(s), start=2):

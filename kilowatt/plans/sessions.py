@@ -98,7 +98,7 @@ def run_session_preprocessing(
     """
     warn_missing(raw, ops.VERSION_INPUT, "raw sessions")
     # Both outputs start from the measured latest versions: collapse versions once.
-    measured = ops.parse_and_measure(ops.latest_versions(raw)).persist(StorageLevel.MEMORY_AND_DISK)
+    measured = ops.measured_versions(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         processed = ops.processed_from_clean(ops.kept_sessions(measured, s), s)
         warn_missing(processed, REQUIRED_SESSION_COLUMNS, "processed sessions")

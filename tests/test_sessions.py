@@ -81,6 +81,14 @@ def test_cleaning_rules_and_versions(spark):
     assert funnel == [13, 10, 9, 8, 6, 6, 5, 5, 4]
 
 
+def test_filters_read_finished_times(spark):
+    c = "Mon, 02 Jun 2025 10:00:00 GMT"
+    clean = ops.clean_sessions(raw_rows(spark, [rec("a", "r1", c, "Mon, 02 Jun 2025 12:00:00 GMT", c)]))
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("RLIKE" in line for line in filters)
+
+
 def test_station_counts_null_station(spark):
     c = "Mon, 02 Jun 2025 10:05:00 GMT"
     rows = [
