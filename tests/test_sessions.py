@@ -126,6 +126,26 @@ def test_upsert_equals_rebuild(spark, data_dir, tmp_path):
     assert merged.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(merged).count() == 0
 
 
+def test_upsert_cleans_a_delivery_once(spark, tmp_path, monkeypatch):
+    c = "Mon, 02 Jun 2025 10:00:00 GMT"
+    raw = raw_rows(spark, [rec(i, f"r{i}", c, "Mon, 02 Jun 2025 12:00:00 GMT", c) for i in "abc"])
+    cleaned, clean = spark.sparkContext.accumulator(0), ops.clean_sessions
+
+    def counted(rows):
+        for row in rows:
+            cleaned.add(1)
+            yield row
+
+    def counting(rows, s):
+        out = clean(rows, s)
+        return spark.createDataFrame(out.rdd.mapPartitions(counted), out.schema)
+
+    monkeypatch.setattr(ops, "clean_sessions", counting)
+    for _ in range(2):
+        merged = jobs.merge_session_delivery(spark, str(tmp_path / "store"), raw)
+    assert merged.count() == 3 and cleaned.value == 6
+
+
 def test_durations_ignore_session_time_zone(spark):
     # A made-up session across the US daylight-saving change of 9 March 2025.
     raw = raw_rows(spark, [rec("z", "r1", "Sun, 09 Mar 2025 01:30:00 GMT", "Sun, 09 Mar 2025 03:30:00 GMT", "Sun, 09 Mar 2025 02:30:00 GMT")])
