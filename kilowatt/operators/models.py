@@ -47,6 +47,8 @@ class TreeParams:
 DEMAND_TREES = TreeParams(trees=300, depth=6)
 # Session revenue has rare large values, which small leaves would fit one by one.
 REVENUE_TREES = TreeParams(trees=200, depth=5, leaf_rows=400)
+# Training rows that one task reads; smaller sets are spread over all cores.
+ROWS_PER_PARTITION = 500_000
 
 
 def complete_rows(df: DataFrame, features, target: str) -> DataFrame:
@@ -78,7 +80,10 @@ def fit_or_load(train: DataFrame, features, target: str, p: TreeParams, model_pa
     spark = train.sparkSession
     if model_path and path_exists(spark, model_path):
         return PipelineModel.load(model_path)
-    model = gbt_pipeline(features, target, p).fit(train.select(*features, target))
+    rows = train.select(*features, target)
+    # Each tree takes several jobs over all partitions, so that many small ones cost far more than the fitting.
+    partitions = max(spark.sparkContext.defaultParallelism, rows.count() // ROWS_PER_PARTITION)
+    model = gbt_pipeline(features, target, p).fit(rows.coalesce(partitions))
     if model_path:
         model.write().overwrite().save(model_path)
     return model

@@ -78,3 +78,15 @@ def test_model_save_and_reuse(spark, toy, tmp_path):
     assert a.exceptAll(b).count() == 0
     metrics = M.regression_metrics(first.transform(df), "y").first()
     assert metrics["rmse"] < df.agg(F.stddev_pop("y")).first()[0]
+
+
+def test_small_training_sets_are_fitted_on_few_partitions(spark, toy, monkeypatch):
+    seen = []
+
+    class Recorder:
+        def fit(self, rows):
+            seen.append((rows.rdd.getNumPartitions(), rows.count()))
+
+    monkeypatch.setattr(M, "gbt_pipeline", lambda *_: Recorder())
+    M.fit_or_load(toy[0].repartition(50), ["a", "b", "c"], "y", M.DEMAND_TREES, None)
+    assert seen == [(spark.sparkContext.defaultParallelism, 400)]
