@@ -22,6 +22,7 @@ from kilowatt.functions.exprs import util_bin
 from kilowatt.operators import panel as P
 from kilowatt.operators import tariffs as T
 from kilowatt.sources.schemas import METRIC_CELLS, METRICS
+from kilowatt.sources.sinks import write_table
 
 
 def hourly_groups(panel: DataFrame) -> DataFrame:
@@ -54,18 +55,23 @@ def run_panel_stream(
     grids: DataFrame,
     root: str,
     hourly_revenue: DataFrame | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     s: Settings = DEFAULTS,
 ) -> str:
     """Run the telemetry stream over ``source_dir/<metric>/`` until all files are read.
 
     Writes ``hourly`` (and ``tariffs`` when ``hourly_revenue`` is given) per batch under ``root``.
+    A batch takes ``files_per_batch`` files of each metric, or with None all that have arrived.
     """
-    ticks = P.tick_index(calendar).select("timestamp_idx", F.to_date("timestamp").alias("date"), F.hour("timestamp").alias("hour"))
-    ticks = ticks.persist()
+    write_table(P.tick_index(calendar), os.path.join(root, "ticks"))
+    ticks = spark.read.parquet(os.path.join(root, "ticks"))
+    hours = ticks.select("timestamp_idx", F.to_date("timestamp").alias("date"), F.hour("timestamp").alias("hour"))
+    if hourly_revenue is not None:
+        # Every batch prices with these few rows, so they are worked out once.
+        hourly_revenue = hourly_revenue.persist()
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
     streams = [
-        spark.readStream.schema(METRIC_CELLS).option("maxFilesPerTrigger", files_per_batch).parquet(os.path.join(source_dir, m))
-        .withColumn("metric", F.lit(m))
+        spark.readStream.schema(METRIC_CELLS).options(**limit).parquet(os.path.join(source_dir, m)).withColumn("metric", F.lit(m))
         for m in METRICS
     ]
     cells = streams[0]
@@ -74,22 +80,24 @@ def run_panel_stream(
     store = os.path.join(root, "cells")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.join(F.broadcast(ticks), batch["tick"] == ticks["timestamp_idx"], "left").drop("timestamp_idx")
-        dated.write.mode("append").partitionBy("date").parquet(store)
-        touched = dated.select("grid", "date", "hour").distinct().persist()
+        # Spark fits the number of tasks to the data in ordinary jobs only, so all steps read the batch from storage.
+        arrived = os.path.join(root, "arrived", f"batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(arrived)
+        dated = spark.read.parquet(arrived).join(F.broadcast(hours), F.col("tick") == F.col("timestamp_idx"), "left").drop("timestamp_idx")
+        write_table(dated, store, partition_by=["date"], mode="append")
+        touched = dated.select("grid", "date", "hour").distinct()
         everything = spark.read.parquet(store)
         # The join by date reads the touched dates only; cells of ticks outside the calendar have none.
         stored = everything.join(F.broadcast(touched.select("date").distinct()), "date", "left_semi").unionByName(everything.where("date is null"))
         same_hour = F.col("c.grid").eqNullSafe(F.col("t.grid")) & F.col("c.date").eqNullSafe(F.col("t.date")) & F.col("c.hour").eqNullSafe(F.col("t.hour"))
         stored = stored.alias("c").join(touched.alias("t"), same_hour, "left_semi")
         metrics = {m: stored.where(F.col("metric") == m).select("tick", "grid", "value") for m in METRICS}
-        panel = P.panel_features(P.align_cells(metrics, P.tick_index(calendar), grids), s)
+        panel = P.panel_features(P.align_cells(metrics, ticks, grids), s)
         hourly = hourly_groups(panel)
         hourly.write.mode("overwrite").parquet(os.path.join(root, "hourly", f"batch_id={batch_id}"))
         if hourly_revenue is not None:
             rows = hourly_tariff_rows(spark.read.parquet(os.path.join(root, "hourly", f"batch_id={batch_id}")), grids, hourly_revenue, s)
             rows.write.mode("overwrite").parquet(os.path.join(root, "tariffs", f"batch_id={batch_id}"))
-        touched.unpersist()
 
     query = (
         cells.writeStream.foreachBatch(sink)
@@ -98,7 +106,8 @@ def run_panel_stream(
         .start()
     )
     query.awaitTermination()
-    ticks.unpersist()
+    if hourly_revenue is not None:
+        hourly_revenue.unpersist()
     return root
 
 

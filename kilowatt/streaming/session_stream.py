@@ -34,14 +34,16 @@ def chosen_versions(records: DataFrame, s: Settings = DEFAULTS) -> DataFrame:
 
 
 def run_session_stream(
-    spark: SparkSession, source_dir: str, root: str, files_per_batch: int = 1, s: Settings = DEFAULTS
+    spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = 1, s: Settings = DEFAULTS
 ) -> str:
     """Run the cleaning stream over the files in ``source_dir`` until all are read.
 
     State, checkpoint and outputs live under ``root``; running again resumes
-    from the checkpoint and reads only new files.
+    from the checkpoint and reads only new files. A batch takes ``files_per_batch``
+    files, or with None all that have arrived.
     """
-    stream = spark.readStream.schema(CHARGE_SESSIONS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    stream = spark.readStream.schema(CHARGE_SESSIONS).options(**limit).parquet(source_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(root, "changes", f"batch_id={batch_id}"))

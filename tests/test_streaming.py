@@ -61,3 +61,25 @@ def test_panel_stream_folds_late_cells(spark, data_dir, tmp_path):
         | (F.abs(F.col("g.total_volume") - F.col("e.total_volume")) > 1e-9)
     )
     assert diff.count() == 0
+
+
+def test_streams_take_all_arrived_files_in_one_batch(spark, data_dir, tmp_path):
+    base = f"{data_dir}/sf0.001"
+    calendar, grids, metrics = read_tick_calendar(spark, base), read_grid_info(spark, base), read_metrics(spark, base)
+    source, root = str(tmp_path / "cells"), str(tmp_path / "panel")
+    revenue = spark.createDataFrame([(h, 100.0 + h) for h in range(24)], "hour int, predicted_revenue double")
+    for turn in range(2):
+        for m, cells in metrics.items():
+            slices(cells, 2)[turn].repartition(3).write.mode("append").parquet(os.path.join(source, m))
+        panel_stream.run_panel_stream(spark, source, calendar, grids, root, revenue, files_per_batch=None)
+    assert sorted(f for f in os.listdir(f"{root}/hourly") if f.startswith("batch")) == ["batch_id=0", "batch_id=1"]
+    hourly = panel_stream.hourly_groups(panel_ops.build_panel(metrics, calendar, grids))
+    expected = panel_stream.hourly_tariff_rows(hourly, grids, revenue).drop("mean_util")
+    assert same(panel_stream.hourly_tariffs(spark, root).drop("mean_util"), expected)
+
+    raw = read_charge_sessions(spark, base)
+    source, root = str(tmp_path / "records"), str(tmp_path / "sessions")
+    raw.repartition(5).write.parquet(source)
+    session_stream.run_session_stream(spark, source, root, files_per_batch=None)
+    assert [f for f in os.listdir(f"{root}/changes") if f.startswith("batch")] == ["batch_id=0"]
+    assert same(session_stream.current_sessions(spark, root), ops.clean_sessions(raw))
