@@ -47,7 +47,7 @@ class TreeParams:
 DEMAND_TREES = TreeParams(trees=300, depth=6)
 # Session revenue has rare large values, which small leaves would fit one by one.
 REVENUE_TREES = TreeParams(trees=200, depth=5, leaf_rows=400)
-# Training rows that one task reads; smaller sets are spread over all cores.
+# Rows that one task of a model reads; smaller sets are spread over all cores.
 ROWS_PER_PARTITION = 500_000
 
 
@@ -75,15 +75,18 @@ def gbt_pipeline(features, target: str, p: TreeParams) -> Pipeline:
     return Pipeline(stages=[assembler, gbt])
 
 
+def on_few_partitions(rows: DataFrame) -> DataFrame:
+    """The same rows on one partition for each core, or more where there are many rows."""
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_PARTITION))
+
+
 def fit_or_load(train: DataFrame, features, target: str, p: TreeParams, model_path: str | None) -> PipelineModel:
     """Load the pipeline saved at ``model_path``, or fit on ``train`` and save it there."""
     spark = train.sparkSession
     if model_path and path_exists(spark, model_path):
         return PipelineModel.load(model_path)
-    rows = train.select(*features, target)
     # Each tree takes several jobs over all partitions, so that many small ones cost far more than the fitting.
-    partitions = max(spark.sparkContext.defaultParallelism, rows.count() // ROWS_PER_PARTITION)
-    model = gbt_pipeline(features, target, p).fit(rows.coalesce(partitions))
+    model = gbt_pipeline(features, target, p).fit(on_few_partitions(train.select(*features, target)))
     if model_path:
         model.write().overwrite().save(model_path)
     return model

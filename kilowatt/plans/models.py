@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kilowatt.config import DEFAULTS
 from kilowatt.functions.exprs import epoch_micros
 from kilowatt.operators import models as M
+from kilowatt.operators.attribution import tree_shapley
 from kilowatt.operators.tallies import distinct_value_at, value_tallies
 from kilowatt.plans.panel import load_panel
 from kilowatt.plans.sessions import load_processed_sessions
@@ -92,16 +93,13 @@ def demand_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def feature_attribution(spark: SparkSession, base_dir: str, samples: int = 64) -> DataFrame:
-    """Mean absolute Shapley value per demand feature over all hold-out rows (training rows as background)."""
-    split = demand_split(load_panel(spark, base_dir)).withColumn(
-        "_row", F.concat_ws("|", F.col("gridID").cast("string"), F.col("timestamp_idx").cast("string"))
-    ).persist()
+def feature_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean absolute Shapley value per demand feature over all hold-out rows (all training rows as background)."""
+    split = demand_split(load_panel(spark, base_dir)).select("gridID", "timestamp_idx", *M.DEMAND_FEATURES, M.DEMAND_TARGET, "_test").persist()
     model = _demand_model(spark, base_dir, split)
-    phi = M.sampled_shapley(
-        model, split.where(F.col("_test")), split.where(~F.col("_test")), M.DEMAND_FEATURES, "_row", samples, DEFAULTS.seed
-    )
-    out = M.mean_abs_attribution(phi, M.DEMAND_FEATURES)
+    # Every task first prepares all trees, so that many small ones would mostly do that.
+    held, train = (M.on_few_partitions(split.where(rows)) for rows in (F.col("_test"), ~F.col("_test")))
+    out = M.mean_abs_attribution(tree_shapley(model, held, train, M.DEMAND_FEATURES, "gridID"), M.DEMAND_FEATURES)
     path = work_path(spark, "feature_importance", fresh=True)
     write_table(out.coalesce(1), path)
     split.unpersist()

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kilowatt.operators import models as M
+from kilowatt.operators.attribution import tree_shapley
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +56,14 @@ def test_sampled_shapley_close_to_exact(spark, toy):
     assert by_feature["c"]["mean_abs_contribution"] == 0.0 and by_feature["c"]["rank"] == 3
 
 
+def test_tree_shapley_is_exact(spark, toy):
+    df, model = toy
+    rows, background = df.where(F.col("id") < 40), df.where(F.col("id") >= 40)
+    exact = exact_shapley(spark, model, rows, background, ["a", "b", "c"])
+    got = {(r["id"], r["feature"]): r["shapley"] for r in tree_shapley(model, rows, background, ["a", "b", "c"], "id").collect()}
+    assert got == pytest.approx(exact, abs=1e-9)
+
+
 def test_shapley_rows_sum_to_prediction_gap(spark, toy):
     df, model = toy
     rows, background = df.where(F.col("id") < 20), df.where(F.col("id") >= 20)
