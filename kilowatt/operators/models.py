@@ -6,10 +6,11 @@ partitioning. Fitted pipelines are saved and reused.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,6 +50,12 @@ DEMAND_TREES = TreeParams(trees=300, depth=6)
 REVENUE_TREES = TreeParams(trees=200, depth=5, leaf_rows=400)
 # Rows that one task of a model reads; smaller sets are spread over all cores.
 ROWS_PER_PARTITION = 500_000
+# Values that the trees tell apart in each feature.
+BINS = 64
+# More training rows than this are fitted as groups that the trees can't tell apart.
+ROWS_FITTED_SINGLY = 500_000
+# No more than this share of the training rows is sampled as one.
+LARGEST_GROUP = 1 / 10_000
 
 
 def complete_rows(df: DataFrame, features, target: str) -> DataFrame:
@@ -65,16 +72,67 @@ def holdout_flag(keys: list[Column], seed: int, share: float = 0.2) -> Column:
     return unit_draw(F.lit(seed), F.lit("holdout"), *keys) < F.lit(share)
 
 
-def gbt_pipeline(features, target: str, p: TreeParams) -> Pipeline:
+def gbt_pipeline(features, target: str, p: TreeParams, weight: str | None = None, leaf_share: float = 0.0) -> Pipeline:
+    """Boosted trees over ``features``.
+
+    With ``weight``, a column of numbers of rows, a leaf's least size is ``leaf_share`` of all rows.
+    """
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
     gbt = GBTRegressor(
         featuresCol="features", labelCol=target, predictionCol="prediction", maxIter=p.trees, stepSize=p.learning_rate,
         maxDepth=p.depth, subsamplingRate=p.row_sample, featureSubsetStrategy=str(p.feature_sample), seed=p.seed,
-        minInstancesPerNode=p.leaf_rows, checkpointInterval=10, maxBins=64,
+        minInstancesPerNode=p.leaf_rows, checkpointInterval=10, maxBins=BINS,
     )
+    if weight:
+        gbt.setWeightCol(weight).setMinInstancesPerNode(1).setMinWeightFractionPerNode(leaf_share)
     return Pipeline(stages=[assembler, gbt])
 
 
+def feature_bins(rows: DataFrame, features) -> Bucketizer:
+    """Cuts every feature into ``BINS`` ranges at most: one for each value if these are few, else about equally full ones."""
+    shares = [i / BINS for i in range(1, BINS)]
+    seen = rows.agg(
+        *[F.struct(F.approx_count_distinct(f).alias("values"), F.percentile_approx(F.col(f).cast("double"), shares, 1000).alias("limits")).alias(f) for f in features]
+    ).first()
+    limits = {f: seen[f]["limits"] for f in features}
+    few = [f for f in features if seen[f]["values"] < BINS * 3 / 4]
+    if few:
+        limits |= rows.agg(*[F.collect_set(F.col(f).cast("double")).alias(f) for f in few]).first().asDict()
+    splits = [[-math.inf, *(sorted({v for v in limits[f] if math.isfinite(v)}) or [0.0]), math.inf] for f in features]
+    return Bucketizer(inputCols=list(features), outputCols=[f"{f}_bin" for f in features], splitsArray=splits)
+
+
+def grouped_rows(rows: DataFrame, bins, target: str, largest: float) -> DataFrame:
+    """One row for all that are equal in ``bins``, with their mean target and, as ``weight``, their number.
+
+    For trees over ``bins`` that is the same as the single rows. A group of more than
+    ``largest`` rows is cut into equal parts, so that row sampling never takes or leaves it whole.
+    """
+    groups = rows.groupBy(*bins).agg(F.avg(target).alias(target), F.count(F.lit(1)).alias("_rows"))
+    parts = F.ceil(F.col("_rows") / F.lit(largest)).cast("int")
+    # Bins are in order; as they come, trees would take them for unordered categories.
+    ordered = [F.col(b).alias(b, metadata={"ml_attr": {"type": "numeric"}}) for b in bins]
+    return groups.select(*ordered, target, F.explode(F.array_repeat(F.col("_rows") / parts, parts)).alias("weight"))
+
+
+def fit_grouped(train: DataFrame, features, target: str, p: TreeParams, rows: int) -> PipelineModel:
+    """The pipeline fitted on groups of equal rows, which grow in number far more slowly than the ``rows`` of ``train``."""
+    binning = feature_bins(train, features)
+    bins = binning.getOutputCols()
+    groups = grouped_rows(binning.transform(train), bins, target, max(1.0, rows * LARGEST_GROUP)).persist()
+    tasks = max(train.sparkSession.sparkContext.defaultParallelism, groups.count() // ROWS_PER_PARTITION)
+    leaf_share = min(p.leaf_rows / rows, 0.499) if p.leaf_rows > 1 else 0.0
+    model = gbt_pipeline(bins, target, p, "weight", leaf_share).fit(groups.repartition(tasks))
+    groups.unpersist()
+    return PipelineModel([binning, *model.stages])
+
+
+def as_seen_by_trees(model: PipelineModel, rows: DataFrame, features) -> DataFrame:
+    """``rows`` with the values of ``features`` that the model's trees compare: bins, or the features themselves."""
+    ready = PipelineModel(model.stages[:-2]).transform(rows)
+    return ready.withColumns({f: F.col(seen) for f, seen in zip(features, model.stages[-2].getInputCols())}).select(*rows.columns)
+
+
 def on_few_partitions(rows: DataFrame) -> DataFrame:
     """The same rows on one partition for each core, or more where there are many rows."""
     return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_PARTITION))
@@ -85,8 +143,13 @@ def fit_or_load(train: DataFrame, features, target: str, p: TreeParams, model_pa
     spark = train.sparkSession
     if model_path and path_exists(spark, model_path):
         return PipelineModel.load(model_path)
-    # Each tree takes several jobs over all partitions, so that many small ones cost far more than the fitting.
-    model = gbt_pipeline(features, target, p).fit(on_few_partitions(train.select(*features, target)))
+    train = train.select(*features, target)
+    rows = train.count()
+    if rows > ROWS_FITTED_SINGLY:
+        model = fit_grouped(train, features, target, p, rows)
+    else:
+        # Each tree takes several jobs over all partitions, so that many small ones cost far more than the fitting.
+        model = gbt_pipeline(features, target, p).fit(on_few_partitions(train))
     if model_path:
         model.write().overwrite().save(model_path)
     return model

@@ -97,8 +97,9 @@ def feature_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean absolute Shapley value per demand feature over all hold-out rows (all training rows as background)."""
     split = demand_split(load_panel(spark, base_dir)).select("gridID", "timestamp_idx", *M.DEMAND_FEATURES, M.DEMAND_TARGET, "_test").persist()
     model = _demand_model(spark, base_dir, split)
+    seen = M.as_seen_by_trees(model, split, M.DEMAND_FEATURES)
     # Every task first prepares all trees, so that many small ones would mostly do that.
-    held, train = (M.on_few_partitions(split.where(rows)) for rows in (F.col("_test"), ~F.col("_test")))
+    held, train = (M.on_few_partitions(seen.where(rows)) for rows in (F.col("_test"), ~F.col("_test")))
     out = M.mean_abs_attribution(tree_shapley(model, held, train, M.DEMAND_FEATURES, "gridID"), M.DEMAND_FEATURES)
     path = work_path(spark, "feature_importance", fresh=True)
     write_table(out.coalesce(1), path)

@@ -99,3 +99,29 @@ def test_small_training_sets_are_fitted_on_few_partitions(spark, toy, monkeypatc
     monkeypatch.setattr(M, "gbt_pipeline", lambda *_: Recorder())
     M.fit_or_load(toy[0].repartition(50), ["a", "b", "c"], "y", M.DEMAND_TREES, None)
     assert seen == [(spark.sparkContext.defaultParallelism, 400)]
+
+
+def test_many_training_rows_are_fitted_as_groups_with_equal_results(spark, toy, monkeypatch, tmp_path):
+    df, feats = toy[0], ["a", "b", "c"]
+    params = M.TreeParams(trees=8, depth=3, row_sample=1.0, feature_sample=1.0, leaf_rows=20)
+    single = M.fit_or_load(df, feats, "y", params, None)
+    fitted, fit = [], M.GBTRegressor.fit
+    monkeypatch.setattr(M.GBTRegressor, "fit", lambda self, rows, *a: fitted.append(rows.count()) or fit(self, rows, *a))
+    monkeypatch.setattr(M, "ROWS_FITTED_SINGLY", 100)
+    monkeypatch.setattr(M, "LARGEST_GROUP", 1.0)
+    path = str(tmp_path / "grouped")
+    M.fit_or_load(df, feats, "y", params, path)
+    grouped = M.fit_or_load(df, feats, "y", params, path)
+    assert fitted == [df.select(*feats).distinct().count()]
+    expected, got = ({r["id"]: r["prediction"] for r in m.transform(df).collect()} for m in (single, grouped))
+    assert got == pytest.approx(expected, abs=1e-9)
+    rows, background = df.where(F.col("id") < 20), df.where(F.col("id") >= 20)
+    seen = [M.as_seen_by_trees(grouped, part, feats) for part in (rows, background)]
+    values = {(r["id"], r["feature"]): r["shapley"] for r in tree_shapley(grouped, *seen, feats, "id").collect()}
+    assert values == pytest.approx(exact_shapley(spark, grouped, rows, background, feats), abs=1e-9)
+
+
+def test_large_groups_are_sampled_in_parts(spark):
+    rows = spark.createDataFrame([(1.0, float(i)) for i in range(10)] + [(2.0, 5.0)], "bin double, y double")
+    got = M.grouped_rows(rows, ["bin"], "y", 4.0).groupBy("bin", "y").agg(F.count("*").alias("parts"), F.sum("weight").alias("rows"))
+    assert sorted(map(tuple, got.collect())) == [(1.0, 4.5, 3, pytest.approx(10.0)), (2.0, 5.0, 1, 1.0)]
