@@ -61,18 +61,10 @@ def gmt_timestamp(c) -> Column:
     blanks, or an impossible date or time gives NULL.
     """
     c = _col(c)
-
-    def part(pos: int, length: int) -> Column:
-        return F.substring(c, pos, length).cast("int")
-
-    months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    month = F.array_position(months, F.substring(c, 9, 3)).cast("int")
-    return F.when(
-        c.rlike(GMT_TEXT_PATTERN),
-        F.try_make_timestamp_ntz(
-            years=part(13, 4), months=month, days=part(6, 2), hours=part(18, 2), mins=part(21, 2), secs=part(24, 2)
-        ),
-    )
+    months = [F.lit(text) for i, name in enumerate(MONTH_ABBREVIATIONS, start=1) for text in (name, f"-{i:02d}-")]
+    month = F.element_at(F.create_map(*months), F.substring(c, 9, 3))
+    iso = F.concat(F.substring(c, 13, 4), month, F.substring(c, 6, 2), F.lit(" "), F.substring(c, 18, 8))
+    return F.when(c.rlike(GMT_TEXT_PATTERN), iso.try_cast("timestamp_ntz"))
 
 
 def time_of_day(hour_col) -> Column:

@@ -15,14 +15,11 @@ def _seconds(ts: str) -> Column:
     return F.floor(epoch_micros(ts) / 1_000_000).cast("long")
 
 
-def load_curve(clean: DataFrame) -> DataFrame:
-    """Connected and charging seconds, energy and the most cars at once, per station and clock hour.
+def hourly_events(clean: DataFrame) -> DataFrame:
+    """(stationID, slot, second, cars, connected, charging, kwh): arrivals and departures of each session, hour by hour.
 
-    Takes cleaned sessions; those without a station are left out. A session is cut
-    at the clock hours it spans (a day at most). Arrivals and departures are then
-    summed per second, so that the running number of cars in a station's hour is
-    taken over 3,600 rows at most, however many sessions the station has. Cars
-    that leave in the second in which others arrive don't overlap them.
+    A session arrives in every clock hour that it spans, with what it adds there, and
+    leaves once. ``second`` counts from the hour's start; ``cars`` is 1 or -1.
     """
     start, done, end, slot = F.col("start"), F.col("done"), F.col("end"), F.col("slot")
     sessions = clean.where(F.col("stationID").isNotNull()).select(
@@ -39,17 +36,29 @@ def load_curve(clean: DataFrame) -> DataFrame:
             (at - opens).alias("second"), F.lit(cars).alias("cars"), connected.alias("connected"), charged.alias("charging"), energy.alias("kwh")
         )
 
-    events = sessions.withColumn("slot", F.explode(F.sequence(first_slot, F.floor((end - 1) / HOUR)))).select(
-        "stationID", "slot",
-        F.explode(F.array(event(arrives, 1, leaves - arrives, charging, kwh), event(leaves, -1, nothing, nothing, F.lit(0.0)))).alias("e"),
+    # A car that stays until the slot closes can't lower the number before that.
+    arrival, departure = event(arrives, 1, leaves - arrives, charging, kwh), event(end, -1, nothing, nothing, F.lit(0.0))
+    return sessions.withColumn("slot", F.explode(F.sequence(first_slot, F.floor((end - 1) / HOUR)))).select(
+        "stationID", "slot", F.explode(F.when(end < opens + HOUR, F.array(arrival, departure)).otherwise(F.array(arrival))).alias("e"),
     ).select("stationID", "slot", "e.*")
-    by_second = events.groupBy("stationID", "slot", "second").agg(*[F.sum(c).alias(c) for c in ("cars", "connected", "charging", "kwh")])
+
+
+def load_curve(clean: DataFrame) -> DataFrame:
+    """Connected and charging seconds, energy and the most cars at once, per station and clock hour.
+
+    Takes cleaned sessions; those without a station are left out. A session is cut
+    at the clock hours it spans (a day at most). Arrivals and departures are then
+    summed per second, so that the running number of cars in a station's hour is
+    taken over 3,600 rows at most, however many sessions the station has. Cars
+    that leave in the second in which others arrive don't overlap them.
+    """
+    by_second = hourly_events(clean).groupBy("stationID", "slot", "second").agg(*[F.sum(c).alias(c) for c in ("cars", "connected", "charging", "kwh")])
     so_far = Window.partitionBy("stationID", "slot").orderBy("second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_slot = by_second.withColumn("present", F.sum("cars").over(so_far)).groupBy("stationID", "slot").agg(
         F.sum("connected").alias("connected_seconds"), F.sum("charging").alias("charging_seconds"), F.sum("kwh").alias("kwh"), F.max("present").alias("peak_connected")
     )
     return per_slot.select(
-        "stationID", (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(hours=slot.cast("int"))).alias("hour_slot"),
+        "stationID", (F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("slot").cast("int"))).alias("hour_slot"),
         "connected_seconds", "charging_seconds", "kwh", "peak_connected",
     )
 

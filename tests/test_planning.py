@@ -44,6 +44,18 @@ def test_load_curve_equals_a_second_by_second_count(spark):
         assert row.kwh == pytest.approx(energy[key[0]][inside].sum(), abs=1e-6)
 
 
+def test_a_session_arrives_in_each_hour_and_leaves_once(spark):
+    columns = ("2025-01-06 08:30:00", "2025-01-06 09:00:00", "2025-01-06 11:10:00")
+    clean = spark.range(1).select(
+        F.lit("s").alias("stationID"), F.lit(4.0).alias("kWhDelivered"),
+        *[F.lit(t).cast("timestamp_ntz").alias(c) for c, t in zip(("connectionTime", "doneChargingTime", "disconnectTime"), columns)],
+    )
+    assert sorted((r.second, r.cars, r.connected) for r in stations.hourly_events(clean).collect()) == [
+        (0, 1, 600), (0, 1, 3600), (0, 1, 3600), (600, -1, 0), (1800, 1, 1800),
+    ]
+
+
+
 def test_delivery_report_equals_a_replay(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     raw = read_charge_sessions(spark, base)
